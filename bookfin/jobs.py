@@ -429,3 +429,211 @@ def first_contract_destination(spark: SparkSession, base_dir: str) -> DataFrame:
 def destination_code(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return picks.destination_codes(bk.distinct_bookings(t.bookings), t.hotel_stays, t.other_services, t.service_contracts)
+
+
+# ------------------------------------------------------------------ reports
+
+
+def booking_header(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 121 header columns of every booking in the header's scope."""
+    from bookfin.plans import reports
+
+    return reports.booking_header(_tables(spark, base_dir))
+
+
+def daily_extract(spark: SparkSession, base_dir: str, lo: str = "2016-10-01", hi: str = "2017-07-01") -> DataFrame:
+    """The 127-column extract for bookings created on days ``[lo, hi]``."""
+    from bookfin.plans import reports
+
+    return reports.daily_extract(_tables(spark, base_dir), lo, hi)
+
+
+def ledger_report(spark: SparkSession, base_dir: str, lo: str = "2016-08-15", hi: str = "2017-12-31") -> DataFrame:
+    """Ledger profile for bookings created and modified within ``[lo, hi]``."""
+    from bookfin.plans import reports
+
+    return reports.ledger_report(_tables(spark, base_dir), lo, hi)
+
+
+def profile_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily-minus-ledger difference of every money column per booking."""
+    from bookfin.plans import reports
+
+    return reports.profile_reconciliation(_tables(spark, base_dir))
+
+
+def booking_offices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Operating and invoicing office of each booking and its channel's attributes.
+
+    Company, office code and description need an office reference table,
+    which the raw extracts do not include; those columns stay NULL.
+    """
+    t = _tables(spark, base_dir)
+    none = F.lit(None).cast("string")
+    return bk.distinct_bookings(t.bookings).select(
+        *KEY,
+        F.col("operative_incoming").alias("operative_office_id"),
+        none.alias("operative_company"),
+        none.alias("operative_office"),
+        none.alias("operative_office_desc"),
+        F.col("invoicing_office_id").alias("invoicing_incoming"),
+        none.alias("invoicing_company"),
+        none.alias("invoicing_office"),
+        F.col("interface"),
+        F.col("interface_partner_id"),
+        flag_if_set(F.col("interface_partner_id")).alias("partner_booking"),
+        F.col("rate_date_rule"),
+    )
+
+
+# ------------------------------------------------------------------ analytics and quality
+
+
+def market_month_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    from bookfin.plans import insights
+
+    t = _tables(spark, base_dir)
+    return insights.market_month_summary(t.bookings, t.revenue_lines, t.fx_rates)
+
+
+def tour_operator_ranking(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    from bookfin.plans import insights
+
+    return insights.tour_operator_ranking(_tables(spark, base_dir).bookings, k)
+
+
+def tax_key_liability(spark: SparkSession, base_dir: str) -> DataFrame:
+    from bookfin.plans import insights
+
+    t = _tables(spark, base_dir)
+    return insights.tax_key_liability(t.cost_lines, t.tax_rates)
+
+
+def currency_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    from bookfin.plans import insights
+
+    t = _tables(spark, base_dir)
+    return insights.currency_exposure(t.cost_lines, t.fx_rates)
+
+
+def unrated_tax_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    from bookfin.plans import insights
+
+    t = _tables(spark, base_dir)
+    return insights.unrated_tax_keys(
+        {"revenue_lines": t.revenue_lines, "cost_lines": t.cost_lines, "service_margins": t.service_margins},
+        t.tax_rates,
+    )
+
+
+def hotel_cancellation_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    from bookfin.plans import insights
+
+    return insights.hotel_cancellation_rates(_tables(spark, base_dir).hotel_stays)
+
+
+def destination_margins(spark: SparkSession, base_dir: str) -> DataFrame:
+    from bookfin.plans import insights
+
+    t = _tables(spark, base_dir)
+    return insights.destination_margins(t.bookings, t.hotel_stays, t.service_margins)
+
+
+def office_fee_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    from bookfin.plans import insights
+
+    t = _tables(spark, base_dir)
+    return insights.office_fee_lines(t.bookings, t.cost_lines)
+
+
+def approx_margin_quantiles_by_service(spark: SparkSession, base_dir: str) -> DataFrame:
+    from bookfin.plans import insights
+
+    return insights.approx_margin_quantiles_by_service(_tables(spark, base_dir).service_margins)
+
+
+def approx_distinct_clients_by_market(spark: SparkSession, base_dir: str) -> DataFrame:
+    from bookfin.plans import insights
+
+    return insights.approx_distinct_clients_by_market(_tables(spark, base_dir).bookings)
+
+
+def load_raw_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the twelve raw tables, write valid and quarantined rows to
+    ``out_dir`` (a new folder under the shared root by default) and return the
+    per-table validation counts."""
+    from bookfin.plans import quality
+    from bookfin.runtime import run_folder
+
+    t = _tables(spark, base_dir)
+    quality.write_validated(t, out_dir or run_folder(spark, "validated-tables"))
+    return quality.validation_report(t)
+
+
+# ------------------------------------------------------------------ writing runs
+
+
+def materialize_header(spark: SparkSession, base_dir: str, lo: str = "2016-10-01", hi: str = "2017-07-01", target: str | None = None) -> DataFrame:
+    """Write the header partitioned by creation date for ``[lo, hi]``."""
+    from bookfin.plans import runs
+    from bookfin.runtime import run_folder
+
+    return runs.materialize_header(_tables(spark, base_dir), target or run_folder(spark, "booking-header"), lo, hi)
+
+
+def backfill_daily_extracts(spark: SparkSession, base_dir: str, lo: str = "2016-10-01", hi: str = "2017-07-01", target: str | None = None) -> DataFrame:
+    """Write one Avro extract folder per business day of ``[lo, hi]``, resumably."""
+    from bookfin.plans import runs
+    from bookfin.runtime import run_folder
+
+    return runs.backfill_daily_extracts(_tables(spark, base_dir), target or run_folder(spark, "daily-extracts"), lo, hi, chunk_days=92)
+
+
+def restate_changed_days(spark: SparkSession, base_dir: str, cutoff: str = "2017-06-01 00:00:00") -> DataFrame:
+    """Creation days whose extract must be rewritten after ``cutoff``.
+
+    ``bookfin.plans.runs.restate_extracts`` rewrites those days and then
+    stores the new cutoff.
+    """
+    from bookfin.plans import runs
+
+    t = _tables(spark, base_dir)
+    return runs.changed_days(t.bookings, t.booking_events, cutoff)
+
+
+def cost_line_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running cost totals per booking and currency, maintained by a stream."""
+    from bookfin.streaming.totals import stream_cost_line_totals
+
+    return stream_cost_line_totals(spark, base_dir)
+
+
+def booking_event_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running event counts per booking and operation, maintained by a stream."""
+    from bookfin.streaming.totals import stream_event_counts
+
+    return stream_event_counts(spark, base_dir)
+
+
+def extract_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The extract kept current from streams of bookings and lines."""
+    from bookfin.streaming.extract import stream_extract
+
+    return stream_extract(spark, base_dir)
+
+
+def warehouse_query_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A projected, filtered query evaluated at the scan of the stored bookings.
+
+    Only the projected columns are read and the filter is pushed into the
+    Parquet reader; the file is split into byte ranges read in parallel. For a
+    live warehouse, ``bookfin.sources.warehouse.jdbc_query_scan`` runs the same
+    query at the database in key ranges.
+    """
+    from bookfin.sources.files import table_path
+
+    path = table_path(base_dir, "bookings")
+    return spark.sql(
+        "SELECT operative_incoming, booking_id, created_ts, currency, client_id "
+        "FROM parquet.`" + path + "` WHERE booking_id > 0"
+    )

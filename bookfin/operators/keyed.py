@@ -26,9 +26,22 @@ SALT = "_salt"
 HOT = "_hot"
 
 
+# Keyed sides (one row per booking) up to this many rows are broadcast to the
+# fact side instead of shuffling the facts.
+MAX_KEYED_BROADCAST_ROWS = 1_000_000
+
+_COUNT_MEMO: dict = {}
+
+
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows (reads at most one more).
+
+    Memoized per plan, so repeated checks of the same DataFrame cost one job.
+    """
+    memo_key = (df.semanticHash(), max_rows)
+    if memo_key not in _COUNT_MEMO:
+        _COUNT_MEMO[memo_key] = df.limit(max_rows + 1).count() <= max_rows
+    return _COUNT_MEMO[memo_key]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -89,12 +102,13 @@ def join_on_key(
     hot_keys: list[tuple] | None = None,
     detect_hot: bool = True,
     buckets: int = 64,
-    broadcast_rows: int | None = None,
+    broadcast_rows: int | None = MAX_KEYED_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join facts (many rows per key) to a keyed side (one row per key).
 
-    ``how`` is ``inner`` or ``left`` (facts kept). With ``broadcast_rows`` the
-    keyed side is broadcast when it has at most that many rows.
+    ``how`` is ``inner`` or ``left`` (facts kept). The keyed side is broadcast
+    when it has at most ``broadcast_rows`` rows (``None`` never broadcasts);
+    otherwise hot keys are salted.
     """
     if broadcast_rows is not None and row_count_at_most(keyed, broadcast_rows):
         return facts.join(F.broadcast(keyed), keys, how)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bookfin import KEY
 from bookfin.operators.bookings import created_on, distinct_bookings
-from bookfin.operators.keyed import join_on_key
+from bookfin.operators.keyed import join_on_key, row_count_at_most
 
 # Cost record codes that the cost measure leaves out (they are fees, the
 # add-on, internal transfers or rebates accounted elsewhere).
@@ -79,7 +79,7 @@ def lines_of_bookings(lines: DataFrame, bookings: DataFrame, broadcast_rows: int
     within ``broadcast_rows``; otherwise both sides shuffle on the key.
     """
     keys = bookings.select(*KEY).distinct()
-    if keys.limit(broadcast_rows + 1).count() <= broadcast_rows:
+    if row_count_at_most(keys, broadcast_rows):
         keys = F.broadcast(keys)
     return lines.join(keys, KEY, "left_semi")
 

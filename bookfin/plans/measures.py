@@ -78,20 +78,14 @@ def _transfer_ok() -> Column:
 # ---------------------------------------------------------------- revenue
 
 
-def revenue_totals(revenue_lines: DataFrame, ctx: DataFrame, rates: DataFrame) -> DataFrame:
-    """Unrounded per-booking sums of the seven sale-line measures.
-
-    ``ctx`` is the booking context (key, currency, payment type). Per-line
-    values are staged as columns first so each is evaluated once per line.
-    """
-    lines = join_on_key(revenue_lines, ctx.select(*KEY, "currency", "payment_type"), KEY)
-    lines = with_pct(lines, rates, "left")
-    rec = F.col("record_type")
+def _staged_sale_lines(lines: DataFrame, extra: list[str]) -> DataFrame:
+    """Per-line predicates and values of the sale-line measures, each computed once."""
     staged = lines.select(
         *KEY,
         "record_type",
         "regime",
         "stated_tax",
+        *extra,
         is_countable_sale().alias("_countable"),
         is_billable().alias("_billable"),
         _transfer_ok().alias("_transfer_ok"),
@@ -105,10 +99,11 @@ def revenue_totals(revenue_lines: DataFrame, ctx: DataFrame, rates: DataFrame) -
         "unit_type",
         "basis",
     )
-    staged = staged.select(
+    return staged.select(
         *KEY,
         "record_type",
         "regime",
+        *extra,
         "_countable",
         "_billable",
         "_transfer_ok",
@@ -116,23 +111,65 @@ def revenue_totals(revenue_lines: DataFrame, ctx: DataFrame, rates: DataFrame) -
         F.coalesce(F.col("stated_tax").cast(TOTAL), priced(F.col("_unit_tax"))).alias("_sale_tax"),
         priced(round_to(F.col("_unit_tax"), F.col("_places"))).alias("_rounded_tax_amt"),
     )
+
+
+def _sale_measure_specs():
+    """(name, predicate, value column) of the seven sale-line measures."""
+    rec = F.col("record_type")
     countable = F.col("_countable")
     taxed = countable & record_type_not_in(NON_TAXED_SALE_CODES) & F.col("_transfer_ok")
     commission = F.col("_billable") & rec.isin("O", "V")
     rebate = F.col("_billable") & (rec == "D")
-    return staged.groupBy(*KEY).agg(
-        _sum_when(countable & record_type_not_in(NON_TTV_CODES), F.col("_amt"), "ttv"),
-        _sum_when(taxed & (F.col("regime") == "G"), F.col("_sale_tax"), "tax_ttv"),
-        _sum_when(taxed & (F.col("regime") == "E"), F.col("_sale_tax"), "tax_ttv_toms"),
-        _sum_when(commission, F.col("_amt"), "client_commission"),
-        _sum_when(
-            commission,
-            F.when(rec == "V", F.lit(0)).otherwise(F.col("_rounded_tax_amt")),
-            "tax_client_commission",
-        ),
-        _sum_when(rebate, F.col("_amt"), "client_rebate"),
-        _sum_when(rebate, F.col("_rounded_tax_amt"), "tax_client_rebate"),
+    return [
+        ("ttv", countable & record_type_not_in(NON_TTV_CODES), "_amt"),
+        ("tax_ttv", taxed & (F.col("regime") == "G"), "_sale_tax"),
+        ("tax_ttv_toms", taxed & (F.col("regime") == "E"), "_sale_tax"),
+        ("client_commission", commission, "_amt"),
+        ("tax_client_commission", commission & (rec != "V"), "_rounded_tax_amt"),
+        ("client_rebate", rebate, "_amt"),
+        ("tax_client_rebate", rebate, "_rounded_tax_amt"),
+    ]
+
+
+def revenue_totals(revenue_lines: DataFrame, ctx: DataFrame, rates: DataFrame | None) -> DataFrame:
+    """Unrounded per-booking sums of the seven sale-line measures.
+
+    Without ``rates`` the tax measures see no percentage (only the value
+    measures are meaningful then).
+
+    ``ctx`` is the booking context (key, currency, payment type). Per-line
+    values are staged as columns first so each is evaluated once per line.
+    """
+    lines = join_on_key(revenue_lines, ctx.select(*KEY, "currency", "payment_type"), KEY)
+    if rates is None:
+        lines = lines.withColumn("pct", F.lit(None).cast("decimal(7,4)"))
+    else:
+        lines = with_pct(lines, rates, "left")
+    staged = _staged_sale_lines(lines, [])
+    return staged.groupBy(*KEY).agg(*[_sum_when(p, F.col(v), n) for n, p, v in _sale_measure_specs()])
+
+
+def revenue_totals_with_eur(lines: DataFrame, rates: DataFrame) -> DataFrame:
+    """Ledger form of the sale-line measures: unrounded booking-currency sums
+    and EUR sums of line values converted one by one.
+
+    ``lines`` already carry ``currency``, ``payment_type`` and the rates
+    ``_r_bk`` (booking currency) and ``_r_eur`` at the creation date.
+    """
+    staged = _staged_sale_lines(with_pct(lines, rates, "left"), ["currency", "_r_bk", "_r_eur"])
+
+    def eur(col: str) -> Column:
+        return F.when(F.col("currency") == "EUR", F.col(col)).otherwise(
+            truncated_ratio(F.col(col), F.col("_r_bk"), F.col("_r_eur"))
+        )
+
+    staged = staged.select(
+        "*", *[eur(c).alias(f"{c}_eur") for c in ["_amt", "_sale_tax", "_rounded_tax_amt"]]
     )
+    aggs = []
+    for n, p, v in _sale_measure_specs():
+        aggs += [_sum_when(p, F.col(v), n), _sum_when(p, F.col(f"{v}_eur"), f"{n}_eur")]
+    return staged.groupBy(*KEY).agg(*aggs)
 
 
 def finish_booking_currency_totals(ctx: DataFrame, totals: DataFrame, names: list[str]) -> DataFrame:
@@ -326,3 +363,32 @@ def gsa_totals(gsa_commissions: DataFrame, ctx: DataFrame, fx) -> DataFrame:
 
 def gsa_measures(gsa_commissions: DataFrame, ctx: DataFrame, fx) -> DataFrame:
     return finish_booking_currency_totals(ctx, gsa_totals(gsa_commissions, ctx, fx), GSA_MEASURES)
+
+
+def gsa_totals_with_eur(gsa_commissions: DataFrame, ctx: DataFrame, fx) -> DataFrame:
+    """Ledger form of agent commissions: each row converts from the partner
+    currency to booking currency at the rate date and to EUR at the creation
+    date; sums unrounded."""
+    c = ctx.select(*KEY, "currency", "partner_currency", "rate_date", "creation_date")
+    rows = join_on_key(gsa_commissions, c, KEY)
+    rows = fx.rate_of(rows, F.col("rate_date"), F.col("partner_currency"), "_r_from")
+    rows = fx.rate_of(rows, F.col("rate_date"), F.col("currency"), "_r_to")
+    rows = fx.rate_of(rows, F.col("creation_date"), F.col("partner_currency"), "_r_from_cd")
+    rows = fx.rate_of(rows, F.col("creation_date"), F.lit("EUR"), "_r_eur")
+
+    def to_bk(v: Column) -> Column:
+        return F.when(F.col("partner_currency") == F.col("currency"), v).otherwise(
+            truncated_ratio(v, F.col("_r_from"), F.col("_r_to"))
+        )
+
+    def to_e(v: Column) -> Column:
+        return F.when(F.col("partner_currency") == "EUR", v).otherwise(
+            truncated_ratio(v, F.col("_r_from_cd"), F.col("_r_eur"))
+        )
+
+    return rows.groupBy(*KEY).agg(
+        F.sum(to_bk(F.col("amount")).cast(TOTAL)).alias("gsa_commission"),
+        F.sum(to_e(F.col("amount")).cast(TOTAL)).alias("gsa_commission_eur"),
+        F.sum(to_bk(F.col("tax")).cast(TOTAL)).alias("tax_gsa_commission"),
+        F.sum(to_e(F.col("tax")).cast(TOTAL)).alias("tax_gsa_commission_eur"),
+    )
