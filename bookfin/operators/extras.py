@@ -62,3 +62,25 @@ def without_nonprofit_extras_strict(rows: DataFrame, pairs: DataFrame) -> DataFr
         | (F.col("extra_no").isNull() & F.col("_anypair").isNotNull())
     )
     return joined.filter(~dropped).select(*cols)
+
+
+# Reference SQL (plain SQL over the raw tables).
+NONPROFIT_EXTRAS_SQL = """
+SELECT DISTINCT operative_incoming, booking_id, extra_no FROM extra_vouchers
+WHERE profitable = 'N' AND interface = campaign_interface
+"""
+
+MARGINS_WITHOUT_NONPROFIT_EXTRAS_SQL = """
+SELECT m.* FROM service_margins m
+WHERE NOT (m.service = 'extra' AND EXISTS (
+  SELECT 1 FROM (""" + NONPROFIT_EXTRAS_SQL + """) p
+  WHERE p.operative_incoming = m.operative_incoming AND p.booking_id = m.booking_id AND p.extra_no = m.extra_no))
+"""
+
+MARGINS_WITHOUT_NONPROFIT_EXTRAS_STRICT_SQL = """
+SELECT m.* FROM service_margins m
+WHERE NOT (m.service = 'extra' AND EXISTS (
+  SELECT 1 FROM (""" + NONPROFIT_EXTRAS_SQL + """) p
+  WHERE p.operative_incoming = m.operative_incoming AND p.booking_id = m.booking_id
+    AND (p.extra_no = m.extra_no OR p.extra_no IS NULL OR m.extra_no IS NULL)))
+"""

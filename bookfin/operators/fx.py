@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bookfin import sqltext
 from bookfin.functions.money import truncated_ratio
 from bookfin.operators.keyed import MAX_BROADCAST_ROWS
 
@@ -75,9 +76,14 @@ class FxTable:
         return F.broadcast(df) if small else df
 
     def _day_key(self, date: Column) -> Column:
+        """Lookup day: the date itself, clamped to the last snapshot day.
+
+        ``least`` skips NULLs, so a missing date is kept NULL explicitly (it
+        must find no rate, not the last one).
+        """
         if self.last_day is None:
             return F.lit(None).cast("date")
-        return F.least(date, F.lit(self.last_day))
+        return F.when(date.isNotNull(), F.least(date, F.lit(self.last_day)))
 
     def snapshot_of(self, df: DataFrame, date: Column, name: str = "snapshot_date") -> DataFrame:
         """Add the as-of snapshot date of ``date`` (NULL before the first snapshot)."""
@@ -134,3 +140,30 @@ class FxTable:
         df = self.rate_of(df, date, F.lit("EUR"), f"{name}__rt")
         value = truncated_ratio(F.lit(1), F.col(f"{name}__rf"), F.col(f"{name}__rt"))
         return df.withColumn(name, value.cast("decimal(18,5)")).drop(f"{name}__rf", f"{name}__rt")
+
+
+# Reference SQL of the as-of lookups (plain SQL over the raw tables).
+FX_SNAPSHOT_DATES_SQL = """
+SELECT d.creation_date, """ + sqltext.snapshot_of("d.creation_date") + """ AS snapshot_date
+FROM (SELECT DISTINCT CAST(created_ts AS DATE) AS creation_date FROM bookings) d
+"""
+
+BOOKING_EUR_UNIT_RATE_SQL = """
+WITH b AS (SELECT DISTINCT operative_incoming, booking_id, currency, CAST(created_ts AS DATE) AS d FROM bookings),
+s AS (SELECT b.*, """ + sqltext.snapshot_of("b.d") + """ AS snap FROM b)
+SELECT s.operative_incoming, s.booking_id,
+       CAST(""" + sqltext.truncated_ratio("1", "r1.rate", "r2.rate") + """ AS DECIMAL(18,5)) AS eur_unit_rate
+FROM s
+LEFT JOIN fx_rates r1 ON r1.rate_type = 'M' AND r1.rate_date = s.snap AND r1.currency = s.currency
+LEFT JOIN fx_rates r2 ON r2.rate_type = 'M' AND r2.rate_date = s.snap AND r2.currency = 'EUR'
+"""
+
+COST_LINES_IN_EUR_SQL = """
+WITH l AS (SELECT operative_incoming, booking_id, currency, start_date, price,
+                  """ + sqltext.snapshot_of("start_date") + """ AS snap FROM cost_lines)
+SELECT l.operative_incoming, l.booking_id, l.currency, l.start_date, l.price,
+       CAST(""" + sqltext.truncated_ratio("l.price", "r1.rate", "r2.rate") + """ AS DECIMAL(18,5)) AS price_eur
+FROM l
+LEFT JOIN fx_rates r1 ON r1.rate_type = 'M' AND r1.rate_date = l.snap AND r1.currency = l.currency
+LEFT JOIN fx_rates r2 ON r2.rate_type = 'M' AND r2.rate_date = l.snap AND r2.currency = 'EUR'
+"""

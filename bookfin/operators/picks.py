@@ -132,3 +132,60 @@ def active_services(bookings: DataFrame, hotel_stays: DataFrame) -> DataFrame:
         .join(counts, KEY, "left")
         .select(*KEY, F.coalesce(F.col("active_services"), F.lit(0)).cast("bigint").alias("active_services"))
     )
+
+
+# Reference SQL of the picks (plain SQL over the raw tables).
+FIRST_BOOKING_TS_SQL = """
+SELECT b.operative_incoming, b.booking_id, e.first_booking_ts
+FROM (SELECT DISTINCT operative_incoming, booking_id FROM bookings) b
+LEFT JOIN (SELECT operative_incoming, booking_id, min(event_ts) AS first_booking_ts
+           FROM booking_events WHERE operation = 'A' GROUP BY 1, 2) e
+USING (operative_incoming, booking_id)
+"""
+
+ACTIVE_HOTEL_STAYS_SQL = """
+SELECT b.operative_incoming, b.booking_id, coalesce(h.n, 0)::BIGINT AS active_services
+FROM (SELECT DISTINCT operative_incoming, booking_id FROM bookings) b
+LEFT JOIN (SELECT operative_incoming, booking_id, count(*) FILTER (WHERE cancelled_ts IS NULL) AS n
+           FROM hotel_stays GROUP BY 1, 2) h
+USING (operative_incoming, booking_id)
+"""
+
+FIRST_APPLICATION_SQL = """
+SELECT b.operative_incoming, b.booking_id, e.application
+FROM (SELECT DISTINCT operative_incoming, booking_id FROM bookings) b
+LEFT JOIN (SELECT operative_incoming, booking_id, application,
+                  row_number() OVER (PARTITION BY operative_incoming, booking_id
+                                     ORDER BY event_ts ASC NULLS LAST, application ASC NULLS LAST) AS rn
+           FROM booking_events WHERE operation = 'A') e
+ON b.operative_incoming = e.operative_incoming AND b.booking_id = e.booking_id AND e.rn = 1
+"""
+
+FIRST_HOTEL_DESTINATION_SQL = """
+SELECT operative_incoming, booking_id, hotel_id, destination_code, destination_name
+FROM (SELECT *, row_number() OVER (PARTITION BY operative_incoming, booking_id
+                                   ORDER BY hotel_id, destination_code, destination_name) AS rn
+      FROM hotel_stays WHERE destination_name IS NOT NULL)
+WHERE rn = 1
+"""
+
+FIRST_CONTRACT_DESTINATION_SQL = """
+SELECT operative_incoming, booking_id, contract, destination_code, destination_name
+FROM (SELECT o.operative_incoming, o.booking_id, o.contract, c.destination_code, c.destination_name,
+             row_number() OVER (PARTITION BY o.operative_incoming, o.booking_id
+                                ORDER BY o.contract, c.destination_code, c.destination_name) AS rn
+      FROM other_services o JOIN service_contracts c
+        ON c.office_id = o.operative_incoming AND c.contract = o.contract AND c.service_type = o.service_type
+       AND o.start_date BETWEEN c.valid_from AND c.valid_to
+      WHERE c.destination_name IS NOT NULL)
+WHERE rn = 1
+"""
+
+DESTINATION_CODE_SQL = """
+SELECT b.operative_incoming, b.booking_id,
+       coalesce(h.destination_code || '-' || h.destination_name,
+                c.destination_code || '-' || c.destination_name, 'NO_DESTINATION_CODE') AS destination_code
+FROM (SELECT DISTINCT operative_incoming, booking_id FROM bookings) b
+LEFT JOIN (""" + FIRST_HOTEL_DESTINATION_SQL + """) h USING (operative_incoming, booking_id)
+LEFT JOIN (""" + FIRST_CONTRACT_DESTINATION_SQL + """) c USING (operative_incoming, booking_id)
+"""

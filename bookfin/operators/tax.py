@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookfin import sqltext
 from bookfin.functions.money import TAX6, included_tax
 from bookfin.operators.keyed import bounded_broadcast
 from bookfin.schemas import TAX_KEY
@@ -89,3 +90,43 @@ def with_margin_taxes(rated: DataFrame) -> DataFrame:
         .withColumn("cost_margin_tax", c)
         .withColumn("total_margin_tax", (F.col("sales_margin_tax") + F.col("cost_margin_tax")).cast(TAX6))
     )
+
+
+# Reference SQL (plain SQL over the raw tables; repeated rate rows collapse).
+_RATES = "(SELECT DISTINCT tax_type, tax_code, tax_class, tax_scheme, tax_company, pct FROM tax_rates)"
+_RATE_JOIN = """r.tax_type = m.tax_type AND r.tax_code = m.tax_code AND r.tax_class = m.tax_class
+ AND r.tax_scheme = m.tax_scheme AND r.tax_company = m.tax_company"""
+
+LINE_INCLUDED_TAX_SQL = """
+SELECT m.operative_incoming, m.booking_id, m.record_type, m.price, r.pct,
+       CAST(""" + sqltext.included_tax6("m.price", "r.pct") + """ AS DECIMAL(18,6)) AS unit_tax
+FROM revenue_lines m LEFT JOIN """ + _RATES + """ r ON """ + _RATE_JOIN + """
+"""
+
+MARGIN_LINE_TAX_RATES_SQL = """
+SELECT m.*, r.pct AS sale_pct, r.pct AS purchase_pct
+FROM service_margins m JOIN """ + _RATES + """ r ON """ + _RATE_JOIN + """
+"""
+
+_SALES_TAX = """coalesce(CASE WHEN m.sale_regime = 'E' THEN """ + sqltext.included_tax6("m.channel_margin", "r.pct") + """
+  ELSE """ + sqltext.included_tax6("m.sale", "r.pct") + " - " + sqltext.included_tax6("m.sale - m.channel_margin", "r.pct") + """ END, 0)"""
+_COST_TAX = """coalesce(CASE WHEN m.cost_regime = 'E' THEN """ + sqltext.included_tax6("m.cost_margin", "r.pct") + """
+  ELSE """ + sqltext.included_tax6("m.cost + m.cost_margin", "r.pct") + " - " + sqltext.included_tax6("m.cost", "r.pct") + """ END, 0)"""
+
+SALES_MARGIN_TAX_LINES_SQL = """
+SELECT m.operative_incoming, m.booking_id, m.service, m.extra_no, r.pct,
+       CAST(""" + _SALES_TAX + """ AS DECIMAL(28,6)) AS sales_margin_tax
+FROM service_margins m JOIN """ + _RATES + """ r ON """ + _RATE_JOIN + """
+"""
+
+COST_MARGIN_TAX_LINES_SQL = """
+SELECT m.operative_incoming, m.booking_id, m.service, m.extra_no, r.pct,
+       CAST(""" + _COST_TAX + """ AS DECIMAL(28,6)) AS cost_margin_tax
+FROM service_margins m JOIN """ + _RATES + """ r ON """ + _RATE_JOIN + """
+"""
+
+TOTAL_MARGIN_TAX_LINES_SQL = """
+SELECT m.operative_incoming, m.booking_id, m.service, m.extra_no, r.pct,
+       CAST(""" + _SALES_TAX + " + " + _COST_TAX + """ AS DECIMAL(28,6)) AS total_margin_tax
+FROM service_margins m JOIN """ + _RATES + """ r ON """ + _RATE_JOIN + """
+"""

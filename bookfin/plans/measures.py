@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookfin import KEY
+from bookfin import KEY, sqltext
 from bookfin.functions.money import (
     TOTAL,
     included_tax,
@@ -392,3 +392,38 @@ def gsa_totals_with_eur(gsa_commissions: DataFrame, ctx: DataFrame, fx) -> DataF
         F.sum(to_bk(F.col("tax")).cast(TOTAL)).alias("tax_gsa_commission"),
         F.sum(to_e(F.col("tax")).cast(TOTAL)).alias("tax_gsa_commission_eur"),
     )
+
+
+# Reference SQL of the sale-line value measures (plain SQL over the raw tables).
+_BOOKING_UNIT_RATE = """
+b AS (SELECT DISTINCT operative_incoming, booking_id, currency, payment_type, CAST(created_ts AS DATE) AS d FROM bookings),
+s AS (SELECT b.*, """ + sqltext.snapshot_of("b.d") + """ AS snap FROM b),
+u AS (SELECT s.*, """ + sqltext.truncated_ratio("1", "r1.rate", "r2.rate") + """ AS u FROM s
+      LEFT JOIN fx_rates r1 ON r1.rate_type = 'M' AND r1.rate_date = s.snap AND r1.currency = s.currency
+      LEFT JOIN fx_rates r2 ON r2.rate_type = 'M' AND r2.rate_date = s.snap AND r2.currency = 'EUR')
+"""
+
+
+def _sale_value_sql(name: str, condition: str) -> str:
+    return (
+        "WITH " + _BOOKING_UNIT_RATE + """,
+t AS (SELECT l.operative_incoming, l.booking_id, sum(""" + sqltext.amount("l.price", "l.") + """) AS total
+      FROM revenue_lines l JOIN b ON b.operative_incoming = l.operative_incoming AND b.booking_id = l.booking_id
+      WHERE """ + condition + """ GROUP BY 1, 2)
+SELECT u.operative_incoming, u.booking_id,
+       CAST(""" + sqltext.round_currency("coalesce(t.total, 0)", "u.currency") + """ AS DECIMAL(38,6)) AS """ + name + """,
+       CAST(coalesce(round(CAST(coalesce(t.total, 0) AS DECIMAL(24,6)) * CAST(u.u AS DECIMAL(12,5)), 2), 0) AS DECIMAL(38,6)) AS """ + name + """_eur
+FROM u LEFT JOIN t ON t.operative_incoming = u.operative_incoming AND t.booking_id = u.booking_id
+"""
+    )
+
+
+TTV_SQL = _sale_value_sql(
+    "ttv",
+    "l.reversal = 'N' AND (CASE WHEN b.payment_type IS NULL THEN l.billable = 'S' ELSE l.record_type <> 'CH' END)"
+    " AND l.record_type NOT IN ('O', 'V', 'D', 'W', 'Y', 'IT')",
+)
+CLIENT_COMMISSION_SQL = _sale_value_sql(
+    "client_commission", "l.billable = 'S' AND l.reversal = 'N' AND l.record_type IN ('O', 'V')"
+)
+CLIENT_REBATE_SQL = _sale_value_sql("client_rebate", "l.billable = 'S' AND l.reversal = 'N' AND l.record_type = 'D'")
