@@ -427,3 +427,45 @@ CLIENT_COMMISSION_SQL = _sale_value_sql(
     "client_commission", "l.billable = 'S' AND l.reversal = 'N' AND l.record_type IN ('O', 'V')"
 )
 CLIENT_REBATE_SQL = _sale_value_sql("client_rebate", "l.billable = 'S' AND l.reversal = 'N' AND l.record_type = 'D'")
+
+
+# Reference SQL of the cost-line measures: every line converts on its own.
+_COST_WHERE = (
+    "l.reversal = 'N' AND (l.billable = 'S' OR l.payment_type IS NOT NULL)"
+    " AND l.record_type NOT IN ('R', 'DR', 'OV', 'OC', 'CA', 'IT', 'PF', 'LL')"
+)
+_COST_VALUE = "CASE WHEN l.record_type = 'SC' THEN 0 ELSE " + sqltext.amount("l.price", "l.") + " END"
+_COST_TAX_VALUE = sqltext.amount(sqltext.included_tax6("l.price", "l.pct"), "l.")
+
+BOOKING_COST_SQL = sqltext.per_booking_sums(
+    {"cost": sqltext.to_booking(_COST_VALUE), "cost_eur": sqltext.to_eur(_COST_VALUE)}, _COST_WHERE
+)
+TAX_COST_SQL = sqltext.per_booking_sums(
+    {"tax_cost": sqltext.to_booking(_COST_TAX_VALUE), "tax_cost_eur": sqltext.to_eur(_COST_TAX_VALUE)},
+    _COST_WHERE + " AND l.regime = 'G' AND (l.transfer_flag IS NULL OR l.transfer_flag = 'N')",
+)
+TAX_COST_TOMS_SQL = sqltext.per_booking_sums(
+    {"tax_cost_toms": sqltext.to_booking(_COST_TAX_VALUE), "tax_cost_toms_eur": sqltext.to_eur(_COST_TAX_VALUE)},
+    _COST_WHERE + " AND l.regime = 'E' AND (l.transfer_flag IS NULL OR l.transfer_flag = 'N')",
+)
+
+
+def fee_sql(name: str) -> str:
+    """Reference SQL of one fee: amount and unit tax rounded to the target
+    currency before extension, each converted line by line."""
+    code = dict(FEES)[name]
+    amt = sqltext.amount("l.price", "l.")
+    tax_bk = sqltext.amount(sqltext.included_tax_currency("l.price", "l.pct", "l.booking_currency"), "l.")
+    tax_eur = sqltext.amount(sqltext.included_tax_at("l.price", "l.pct", 2), "l.")
+    return sqltext.per_booking_sums(
+        {
+            name: sqltext.to_booking(amt),
+            f"{name}_tax": sqltext.to_booking(tax_bk),
+            f"{name}_eur": sqltext.to_eur(amt),
+            f"{name}_tax_eur": sqltext.to_eur(tax_eur),
+        },
+        f"l.billable = 'S' AND l.reversal = 'N' AND l.record_type = '{code}'",
+    )
+
+
+FEE_SQL = {name: fee_sql(name) for name, _ in FEES}

@@ -48,3 +48,9 @@ def small_dir():
 @pytest.fixture(scope="session")
 def medium_dir():
     return data_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """Small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return data_dir("odd")
