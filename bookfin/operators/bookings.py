@@ -40,9 +40,16 @@ def within_days(ts: Column, lo, hi) -> Column:
     return (ts >= day_start(lo)) & (ts < next_day_start(hi))
 
 
-def distinct_bookings(bookings: DataFrame) -> DataFrame:
-    """One row per booking key; re-extracted copies of a booking collapse."""
-    return bookings.dropDuplicates(KEY)
+def distinct_bookings(bookings: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per booking key; re-extracted copies of a booking collapse.
+
+    Copies of a booking are identical rows, so projecting the needed columns
+    first and taking distinct rows gives one row per key while hashing only
+    those columns.
+    """
+    if columns is None:
+        return bookings.dropDuplicates(KEY)
+    return bookings.select(*KEY, *[c for c in columns if c not in KEY]).distinct()
 
 
 def created_on(bookings: DataFrame, day) -> DataFrame:
@@ -100,7 +107,10 @@ def booking_context(bookings: DataFrame, fx=None) -> DataFrame:
     With an ``FxTable`` the EUR value of one booking-currency unit at the
     creation date is added as ``eur_unit_rate``.
     """
-    ctx = distinct_bookings(bookings).select(
+    base = distinct_bookings(
+        bookings, ["currency", "partner_currency", "payment_type", "created_ts", "rate_date_rule", "service_from"]
+    )
+    ctx = base.select(
         *KEY,
         "currency",
         "partner_currency",

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from bookfin import sqltext
 from bookfin.functions.money import truncated_ratio
 from bookfin.operators.keyed import MAX_BROADCAST_ROWS
+from bookfin.runtime import shared_root
 
 
 def snapshot_days(fx_rates: DataFrame) -> DataFrame:
@@ -41,7 +42,11 @@ def snapshot_days(fx_rates: DataFrame) -> DataFrame:
 
 
 class FxTable:
-    """Rates of one rate type, ready for as-of lookups by day and currency."""
+    """Rates of one rate type, ready for as-of lookups by day and currency.
+
+    Construction reads only the rate table's date bounds and currency count
+    (one small aggregate over the reference table).
+    """
 
     def __init__(self, fx_rates: DataFrame, rate_type: str = "M", max_rows: int = MAX_BROADCAST_ROWS):
         fx = fx_rates.select("rate_type", "rate_date", "currency", "rate")
@@ -63,14 +68,22 @@ class FxTable:
                 F.col("rate").alias("fx_rate"),
             )
         )
-        self.by_day = self.days.join(rates, "snapshot_date").select("fx_day", "fx_currency", "fx_rate")
-        self.currencies = fx.select(F.col("currency").alias("fx_known_currency")).distinct()
+        by_day = self.days.join(rates, "snapshot_date").select("fx_day", "fx_currency", "fx_rate")
+        currencies = fx.select(F.col("currency").alias("fx_known_currency")).distinct()
         # The day table has one row per calendar day from the first to the last
         # snapshot, and the rate table at most one per day and currency: both
         # bounds are known without reading the rates again.
         span = (self.last_day - self.first_day).days + 1 if self.first_day else 0
         self._small_days = span <= max_rows
         self._small = span * (bounds["currencies"] or 0) <= max_rows
+        # The derived lookup tables are used by many joins of one job. They are
+        # written once to the shared checkpoint folder, so every lookup reads
+        # the small result instead of re-deriving it, and a lost executor
+        # re-reads it instead of recomputing.
+        shared_root(fx_rates.sparkSession)
+        self.days = self.days.checkpoint(eager=True)
+        self.by_day = by_day.checkpoint(eager=True)
+        self.currencies = currencies.checkpoint(eager=True)
 
     def _hint(self, df: DataFrame, small: bool) -> DataFrame:
         return F.broadcast(df) if small else df

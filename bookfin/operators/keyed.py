@@ -107,8 +107,9 @@ def join_on_key(
     """Join facts (many rows per key) to a keyed side (one row per key).
 
     ``how`` is ``inner`` or ``left`` (facts kept). The keyed side is broadcast
-    when it has at most ``broadcast_rows`` rows (``None`` never broadcasts);
-    otherwise hot keys are salted.
+    when its checked row count is within ``broadcast_rows`` (a bounded count,
+    memoized per plan; cheap when the keyed side is a written table). Beyond
+    that, or with ``None``, the join shuffles with hot keys salted.
     """
     if broadcast_rows is not None and row_count_at_most(keyed, broadcast_rows):
         return facts.join(F.broadcast(keyed), keys, how)
