@@ -404,11 +404,15 @@ u AS (SELECT s.*, """ + sqltext.truncated_ratio("1", "r1.rate", "r2.rate") + """
 """
 
 
-def _sale_value_sql(name: str, condition: str) -> str:
+def _sale_value_sql(name: str, condition: str, value: str | None = None) -> str:
+    value = value or sqltext.amount("l.price", "l.")
     return (
         "WITH " + _BOOKING_UNIT_RATE + """,
-t AS (SELECT l.operative_incoming, l.booking_id, sum(""" + sqltext.amount("l.price", "l.") + """) AS total
+rt AS (SELECT DISTINCT tax_type, tax_code, tax_class, tax_scheme, tax_company, pct FROM tax_rates),
+t AS (SELECT l.operative_incoming, l.booking_id, sum(""" + value + """) AS total
       FROM revenue_lines l JOIN b ON b.operative_incoming = l.operative_incoming AND b.booking_id = l.booking_id
+      LEFT JOIN rt ON rt.tax_type = l.tax_type AND rt.tax_code = l.tax_code AND rt.tax_class = l.tax_class
+                  AND rt.tax_scheme = l.tax_scheme AND rt.tax_company = l.tax_company
       WHERE """ + condition + """ GROUP BY 1, 2)
 SELECT u.operative_incoming, u.booking_id,
        CAST(""" + sqltext.round_currency("coalesce(t.total, 0)", "u.currency") + """ AS DECIMAL(38,6)) AS """ + name + """,
@@ -428,6 +432,21 @@ CLIENT_COMMISSION_SQL = _sale_value_sql(
 )
 CLIENT_REBATE_SQL = _sale_value_sql("client_rebate", "l.billable = 'S' AND l.reversal = 'N' AND l.record_type = 'D'")
 
+_COUNTABLE_SALE = "l.reversal = 'N' AND (CASE WHEN b.payment_type IS NULL THEN l.billable = 'S' ELSE l.record_type <> 'CH' END)"
+_SALE_TAX = "coalesce(CAST(l.stated_tax AS DECIMAL(38,6)), " + sqltext.amount(sqltext.included_tax6("l.price", "rt.pct"), "l.") + ")"
+_TAXED_SALE = _COUNTABLE_SALE + " AND l.record_type NOT IN ('O', 'D', 'IT', 'BT') AND (l.transfer_flag IS NULL OR l.transfer_flag = 'N')"
+TAX_TTV_SQL = _sale_value_sql("tax_ttv", _TAXED_SALE + " AND l.regime = 'G'", _SALE_TAX)
+TAX_TTV_TOMS_SQL = _sale_value_sql("tax_ttv_toms", _TAXED_SALE + " AND l.regime = 'E'", _SALE_TAX)
+_ROUNDED_UNIT_TAX = sqltext.amount(sqltext.round_currency(sqltext.included_tax6("l.price", "rt.pct"), "b.currency"), "l.")
+TAX_CLIENT_COMMISSION_SQL = _sale_value_sql(
+    "tax_client_commission",
+    "l.billable = 'S' AND l.reversal = 'N' AND l.record_type IN ('O', 'V')",
+    "CASE WHEN l.record_type = 'V' THEN 0 ELSE " + _ROUNDED_UNIT_TAX + " END",
+)
+TAX_CLIENT_REBATE_SQL = _sale_value_sql(
+    "tax_client_rebate", "l.billable = 'S' AND l.reversal = 'N' AND l.record_type = 'D'", _ROUNDED_UNIT_TAX
+)
+
 
 # Reference SQL of the cost-line measures: every line converts on its own.
 _COST_WHERE = (

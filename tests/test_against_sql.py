@@ -29,6 +29,8 @@ CASES = {
     "ttv": (jobs.ttv, measures.TTV_SQL),
     "client_commission": (jobs.client_commission, measures.CLIENT_COMMISSION_SQL),
     "client_rebate": (jobs.client_rebate, measures.CLIENT_REBATE_SQL),
+    "tax_ttv": (jobs.tax_ttv, measures.TAX_TTV_SQL),
+    "tax_client_commission": (jobs.tax_client_commission, measures.TAX_CLIENT_COMMISSION_SQL),
     "booking_cost": (jobs.booking_cost, measures.BOOKING_COST_SQL),
     "tax_cost": (jobs.tax_cost, measures.TAX_COST_SQL),
     "tax_cost_toms": (jobs.tax_cost_toms, measures.TAX_COST_TOMS_SQL),
