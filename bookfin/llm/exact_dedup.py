@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SAMPLE_SHARE = 0.02
 #: A text is combined before the shuffle if the sample holds it so often and it makes up more than one row in MAX_COMMON.
 COMMON_IN_SAMPLE = 8
@@ -22,7 +21,12 @@ MAX_COMMON = 2000
 
 
 def normalised(text: Column) -> Column:
-    return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, " ")
+    """``text`` with each run of white space as one space; a missing text is empty."""
+    text = F.coalesce(text, F.lit(""))
+    for c in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(c), F.lit(" "))
+    # Plain replacement is several times faster than an expression, which few texts need then.
+    return F.when(F.contains(text, F.lit("  ")), F.regexp_replace(text, " {2,}", " ")).otherwise(text)
 
 
 def common_texts(keyed: DataFrame) -> list[int]:
