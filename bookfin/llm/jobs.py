@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bookfin.llm.exact_dedup import exact_duplicates
 from bookfin.llm.line_dedup import drop_frequent_lines
+from bookfin.llm.near_duplicates import near_duplicates
 from bookfin.llm.secret_scan import find_secrets
 from bookfin.llm.token_counts import token_counts
 
@@ -32,6 +33,11 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", number("assign"), number("access"), number("hex"), F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
 
 
+def document_families(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents grouped with those that share most of their wording."""
+    return near_duplicates(_read(spark, base_dir, "documents"))
+
+
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each document, the copy of its text that stays."""
     return exact_duplicates(_read(spark, base_dir, "documents"))
