@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookfin.llm.decontamination import benchmark_leaks
 from bookfin.llm.exact_dedup import exact_duplicates
 from bookfin.llm.line_dedup import drop_frequent_lines
+from bookfin.llm.mixing import mixed
 from bookfin.llm.near_duplicates import near_duplicates
+from bookfin.llm.quality import quality_scores
 from bookfin.llm.secret_scan import find_secrets
 from bookfin.llm.token_counts import token_counts
+from bookfin.llm.toxicity import toxicity_scores
+
+#: Parts of all tokens that a training mix takes from each language.
+LANGUAGE_MIX = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 
 
 def _read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -22,6 +29,27 @@ def document_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each document is used so that the languages have their wanted parts."""
+    return mixed(_read(spark, base_dir, "documents"), LANGUAGE_MIX).select("doc_id", "lang", "rate", "copies")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of each document, and whether a corpus keeps it."""
+    scored = quality_scores(_read(spark, base_dir, "documents"))
+    return scored.select("doc_id", "quality", (F.col("quality") >= 0.5).alias("kept"))
+
+
+def benchmark_leaks_by_document(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark questions that documents hold, also with other numbers or names."""
+    return benchmark_leaks(_read(spark, base_dir, "documents"), _read(spark, base_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of each document as learned from the labelled ones."""
+    return toxicity_scores(_read(spark, base_dir, "documents"), _read(spark, base_dir, "labels"))
+
+
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number and places of the secrets in each document, with a digest to compare runs by."""
     found = find_secrets(_read(spark, base_dir, "documents"))
