@@ -12,6 +12,7 @@ from bookfin.llm.mixing import mixed
 from bookfin.llm.near_duplicates import near_duplicates
 from bookfin.llm.quality import quality_scores
 from bookfin.llm.secret_scan import find_secrets
+from bookfin.llm.surrogates import with_surrogates
 from bookfin.llm.token_counts import token_counts
 from bookfin.llm.toxicity import toxicity_scores
 
@@ -50,6 +51,11 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     return toxicity_scores(_read(spark, base_dir, "documents"), _read(spark, base_dir, "labels"))
 
 
+def documents_without_personal_data(spark: SparkSession, base_dir: str, key: bytes = b"replace this key") -> DataFrame:
+    """Documents with made-up values in place of personal data."""
+    return with_surrogates(_read(spark, base_dir, "documents").select("doc_id", "text"), key)
+
+
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number and places of the secrets in each document, with a digest to compare runs by."""
     found = find_secrets(_read(spark, base_dir, "documents"))
