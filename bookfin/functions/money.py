@@ -129,10 +129,11 @@ def round_to(amount: Column, places: Column, max_places: int = 6) -> Column:
     ``round`` needs a constant scale, so the row's scale selects one branch.
     NULL places leave the amount unrounded.
     """
-    expr = F.when(places.isNull(), amount)
+    # Every branch has the result's type; a common type of theirs could have fewer decimals.
+    expr = F.when(places.isNull(), amount.cast(TOTAL))
     for n in range(0, max_places + 1):
-        expr = expr.when(places == n, F.round(amount, n))
-    return expr.otherwise(amount).cast(TOTAL)
+        expr = expr.when(places == n, F.round(amount, n).cast(TOTAL))
+    return expr.otherwise(amount.cast(TOTAL))
 
 
 def round_currency(amount: Column, currency: Column) -> Column:
@@ -143,19 +144,21 @@ def round_currency(amount: Column, currency: Column) -> Column:
 def truncated_ratio(amount: Column, rate_from: Column, rate_to: Column) -> Column:
     """``amount x rate_from / rate_to`` cut toward zero at 5 decimals.
 
-    The product ``amount x rate_from`` is exact at 16 decimals, and the
-    integral division truncates the exact quotient, so no intermediate
-    rounding can push a value across a 5th-decimal boundary. NULL inputs, a
-    zero target rate and results too large for the integral quotient give NULL.
+    This is a long division in two steps, for the millions of the amount and for
+    the rest, since an integral quotient holds 18 digits. Both are exact, so no
+    rounding can push a value across a 5th-decimal boundary. NULL inputs and a
+    zero target rate give NULL.
     """
-    a = amount.cast(T.DecimalType(19, 6))
+    million = F.lit(1_000_000).cast(T.DecimalType(7, 0))
+    a = amount.cast(TOTAL)
     f = rate_from.cast(T.DecimalType(18, 10))
-    t = rate_to.cast(T.DecimalType(18, 10))
-    approx = F.abs(a.cast("double") * f.cast("double") / t.cast("double"))
-    quotient = F.call_function("div", a * f, t * dec("0.00001"))
-    exact = (quotient.cast(T.DecimalType(20, 0)) * dec("0.00001")).cast(CONVERTED)
-    ok = (t != 0) & (approx < F.lit(9.0e13))
-    return F.when(ok, exact)
+    t = F.nullif(rate_to.cast(T.DecimalType(18, 10)), F.lit(0).cast(T.DecimalType(18, 10))) * dec("0.00001")
+    millions = F.call_function("div", a, million).cast(T.DecimalType(19, 0))
+    rest = (a - millions * million).cast(T.DecimalType(12, 6))
+    high = F.call_function("div", millions * f, t).cast(T.DecimalType(19, 0))
+    left = (millions * f % t).cast(T.DecimalType(25, 15))
+    low = F.call_function("div", left * million + rest * f, t).cast(T.DecimalType(19, 0))
+    return ((high * million + low) * dec("0.00001")).cast(CONVERTED)
 
 
 def round_half_up(amount: Column, places: int) -> Column:

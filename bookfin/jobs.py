@@ -589,16 +589,12 @@ def backfill_daily_extracts(spark: SparkSession, base_dir: str, lo: str = "2016-
     return runs.backfill_daily_extracts(_tables(spark, base_dir), target or run_folder(spark, "daily-extracts"), lo, hi, chunk_days=92)
 
 
-def restate_changed_days(spark: SparkSession, base_dir: str, cutoff: str = "2017-06-01 00:00:00") -> DataFrame:
-    """Creation days whose extract must be rewritten after ``cutoff``.
-
-    ``bookfin.plans.runs.restate_extracts`` rewrites those days and then
-    stores the new cutoff.
-    """
+def restate_changed_days(spark: SparkSession, base_dir: str, cutoff: str = "2017-06-01 00:00:00", target: str | None = None) -> DataFrame:
+    """Rewrite the extracts of the creation days with changes after ``cutoff``, and list these days."""
     from bookfin.plans import runs
+    from bookfin.runtime import run_folder
 
-    t = _tables(spark, base_dir)
-    return runs.changed_days(t.bookings, t.booking_events, cutoff)
+    return runs.restate_extracts(_tables(spark, base_dir), target or run_folder(spark, "daily-extracts"), cutoff)
 
 
 def cost_line_totals_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -33,12 +33,17 @@ def _is_extra():
     return F.col("service") == "extra"
 
 
+def _apart(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``extra`` rows and all others; only the former need a join."""
+    is_extra = F.coalesce(_is_extra(), F.lit(False))
+    return rows.filter(is_extra), rows.filter(~is_extra)
+
+
 def without_nonprofit_extras(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """Drop ``extra`` rows whose ``(K, extra_no)`` equals a nonprofit pair."""
-    cols = rows.columns
-    marked = pairs.filter(F.col("extra_no").isNotNull()).withColumn("_np", F.lit(True))
-    joined = rows.join(marked, KEY + ["extra_no"], "left")
-    return joined.filter(~(_is_extra() & F.col("_np").isNotNull())).select(*cols)
+    extras, others = _apart(rows)
+    kept = extras.join(pairs.filter(F.col("extra_no").isNotNull()), KEY + ["extra_no"], "left_anti")
+    return kept.select(*rows.columns).union(others)
 
 
 def without_nonprofit_extras_strict(rows: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -51,17 +56,18 @@ def without_nonprofit_extras_strict(rows: DataFrame, pairs: DataFrame) -> DataFr
     exact = pairs.filter(F.col("extra_no").isNotNull()).withColumn("_eq", F.lit(True))
     null_pair_keys = pairs.filter(F.col("extra_no").isNull()).select(*KEY).distinct().withColumn("_nullpair", F.lit(True))
     any_pair_keys = pairs.select(*KEY).distinct().withColumn("_anypair", F.lit(True))
+    extras, others = _apart(rows)
     joined = (
-        rows.join(exact, KEY + ["extra_no"], "left")
+        extras.join(exact, KEY + ["extra_no"], "left")
         .join(null_pair_keys, KEY, "left")
         .join(any_pair_keys, KEY, "left")
     )
-    dropped = _is_extra() & (
+    dropped = (
         F.col("_eq").isNotNull()
         | F.col("_nullpair").isNotNull()
         | (F.col("extra_no").isNull() & F.col("_anypair").isNotNull())
     )
-    return joined.filter(~dropped).select(*cols)
+    return joined.filter(~dropped).select(*cols).union(others)
 
 
 # Reference SQL (plain SQL over the raw tables).

@@ -399,7 +399,9 @@ def ledger_transfer_pricing(ctx: DataFrame, inputs: Inputs, rates: DataFrame, fx
     )
     z = F.lit(0).cast(TOTAL)
     j = ctx.select(*KEY, "currency").join(margin, KEY, "left").join(addon, KEY, "left")
-    places = currency_decimals(F.col("currency"))
+    # Currencies without any rate stay unrounded.
+    j = fx.with_known_currency(j, F.col("currency"))
+    places = F.when(F.col("known_currency"), currency_decimals(F.col("currency")))
 
     def v(c):
         return F.coalesce(F.col(c), z)

@@ -12,8 +12,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a deployment should carry for these jobs. They are session-level SQL
 # settings, so a job may apply them itself with ``apply_recommended``.
@@ -40,6 +42,16 @@ def apply_recommended(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
 
 
+def if_there(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if its path doesn't exist; other failures are raised."""
+    try:
+        return read()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -69,7 +81,4 @@ def shared_root(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the shared root for one run of one job."""
-    path = os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
