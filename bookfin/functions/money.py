@@ -147,7 +147,7 @@ def truncated_ratio(amount: Column, rate_from: Column, rate_to: Column) -> Colum
     This is a long division in two steps, for the millions of the amount and for
     the rest, since an integral quotient holds 18 digits. Both are exact, so no
     rounding can push a value across a 5th-decimal boundary. NULL inputs and a
-    zero target rate give NULL.
+    zero target rate give NULL. Results from 1e19 on overflow as ``CONVERTED``.
     """
     million = F.lit(1_000_000).cast(T.DecimalType(7, 0))
     a = amount.cast(TOTAL)
