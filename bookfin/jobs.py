@@ -19,10 +19,12 @@ from bookfin.operators import bookings as bk
 from bookfin.operators import lines as ln
 from bookfin.operators import picks
 from bookfin.operators import extras as ex
+from bookfin.operators.dimensions import with_offices
 from bookfin.operators.fx import FxTable
 from bookfin.operators import tax as tx
 from bookfin.operators.tax import unique_rates, with_margin_taxes, with_pct
 from bookfin.plans import measures as ms
+from bookfin.plans import statements
 from bookfin.plans import transfer_pricing as tp
 from bookfin.schemas import TAX_KEY
 from bookfin.sources.files import Tables
@@ -465,25 +467,22 @@ def profile_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 def booking_offices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Operating and invoicing office of each booking and its channel's attributes.
 
-    Company, office code and description need an office reference table,
-    which the raw extracts do not include; those columns stay NULL.
+    Without an office table, or a row for the office, company, code and description are NULL.
     """
     t = _tables(spark, base_dir)
-    none = F.lit(None).cast("string")
-    return bk.distinct_bookings(t.bookings).select(
+    rows = bk.distinct_bookings(t.bookings).select(
         *KEY,
         F.col("operative_incoming").alias("operative_office_id"),
-        none.alias("operative_company"),
-        none.alias("operative_office"),
-        none.alias("operative_office_desc"),
         F.col("invoicing_office_id").alias("invoicing_incoming"),
-        none.alias("invoicing_company"),
-        none.alias("invoicing_office"),
         F.col("interface"),
         F.col("interface_partner_id"),
         flag_if_set(F.col("interface_partner_id")).alias("partner_booking"),
         F.col("rate_date_rule"),
     )
+    return with_offices(rows, t.dimension("offices")).select(
+        *KEY, "operative_office_id", "operative_company", "operative_office", "operative_office_desc", "invoicing_incoming",
+        "invoicing_company", "invoicing_office", "interface", "interface_partner_id", "partner_booking", "rate_date_rule",
+    )
 
 
 # ------------------------------------------------------------------ analytics and quality
@@ -546,6 +545,36 @@ def office_fee_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.office_fee_lines(t.bookings, t.cost_lines)
 
 
+def open_booking_revaluation(spark: SparkSession, base_dir: str, closing_dates: list = statements.MONTH_ENDS) -> DataFrame:
+    """Value of bookings not yet travelled, at the booking's rate and at the closing rate."""
+    t = _tables(spark, base_dir)
+    return statements.open_booking_revaluation(t.bookings, t.revenue_lines, t.fx_rates, closing_dates)
+
+
+def revenue_by_service_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transaction value by the months in which the service is delivered."""
+    t = _tables(spark, base_dir)
+    return statements.revenue_by_service_month(t.bookings, t.revenue_lines, t.fx_rates)
+
+
+def cancellation_development(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bookings and value of each creation month that were cancelled within so many months."""
+    t = _tables(spark, base_dir)
+    return statements.cancellation_development(t.bookings, t.revenue_lines, t.fx_rates)
+
+
+def tour_operator_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly statement of each tour operator."""
+    t = _tables(spark, base_dir)
+    return statements.tour_operator_statement(t.bookings, t.revenue_lines, t.tax_rates, t.fx_rates, t.dimension("tour_operators"))
+
+
+def bookings_without_eur_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bookings that have no EUR value because a rate is missing."""
+    t = _tables(spark, base_dir)
+    return statements.bookings_without_eur_rate(t.bookings, t.revenue_lines, t.fx_rates)
+
+
 def approx_margin_quantiles_by_service(spark: SparkSession, base_dir: str) -> DataFrame:
     from bookfin.plans import insights
 

@@ -19,6 +19,7 @@ from bookfin.functions.dates import date_text_or_blank, day_of, status_date, tim
 from bookfin.functions.money import TOTAL, currency_decimals, priced, round_to, truncated_ratio
 from bookfin.operators import bookings as bk
 from bookfin.operators import picks
+from bookfin.operators.dimensions import with_names, with_offices
 from bookfin.operators.extras import nonprofit_extras
 from bookfin.operators.fx import FxTable
 from bookfin.operators.keyed import join_on_key
@@ -116,13 +117,6 @@ for _fee, (_a, _t, _ae, _te) in FEE_OUTPUT.items():
     MONEY_SOURCES.update({_a: _fee, _t: f"{_fee}_tax", _ae: f"{_fee}_eur", _te: f"{_fee}_tax_eur"})
 MONEY_COLUMNS = [c for c in EXTRACT_COLUMNS if c in MONEY_SOURCES]
 
-# Columns that need reference tables the raw extracts do not carry (offices,
-# tour-operator names, country ISO codes); they are typed NULLs until supplied.
-UNAVAILABLE_COLUMNS = [
-    "operative_company", "operative_office", "operative_office_desc",
-    "invoicing_company", "invoicing_office", "customer_name", "source_market_iso",
-]
-
 # Temporal columns exported as text.
 TEXT_DATES = ["creation_date", "status_date", "booking_service_from", "booking_service_to", "creation_ts", "first_booking_ts"]
 
@@ -218,10 +212,10 @@ def descriptive(selected: DataFrame, tables: Tables, inputs: Inputs, profile: st
         "name_ref_age": F.col("agency_ref"),
         "cod_agent": F.col("agent_code"),
     }
-    for c in UNAVAILABLE_COLUMNS:
-        cols[c] = F.lit(None).cast("string")
     joined = b.join(dest, KEY, "left").join(first_ts, KEY, "left").join(app, KEY, "left").join(active, KEY, "left")
-    return joined.select(*[e.alias(n) for n, e in cols.items()])
+    named = with_offices(joined.select(*[e.alias(n) for n, e in cols.items()]), tables.dimension("offices"))
+    named = with_names(named, "client_code", tables.dimension("tour_operators"), "client_id", {"customer_name": "short_name"})
+    return with_names(named, "source_market", tables.dimension("countries"), "country_code", {"source_market_iso": "iso_code"})
 
 
 def context_of(selected: DataFrame) -> DataFrame:

@@ -185,6 +185,13 @@ TABLES = {
     "fx_rates": FX_RATES,
 }
 
+# Optional reference tables that name what bookings refer to by id.
+DIMENSIONS = {
+    "offices": T.StructType([T.StructField("office_id", T.LongType()), _s("company"), _s("office_code"), _s("description")]),
+    "tour_operators": T.StructType([T.StructField("client_id", T.LongType()), _s("short_name")]),
+    "countries": T.StructType([_s("country_code"), _s("iso_code")]),
+}
+
 # Tables whose rows belong to one booking through the key K.
 KEYED_TABLES = [
     "bookings",

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookfin.schemas import TABLES
+from bookfin.runtime import if_there
+from bookfin.schemas import DIMENSIONS, TABLES
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -19,23 +20,35 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     Parquet keeps filters and column pruning at the scan, so callers simply
     select and filter what they need.
     """
-    return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
+    return spark.read.schema((TABLES | DIMENSIONS)[name]).parquet(table_path(base_dir, name))
 
 
 class Tables:
-    """Lazy access to the raw tables of one folder: ``Tables(spark, d).bookings``."""
+    """Lazy access to the raw tables: ``Tables(spark, folder).bookings``.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    ``frames`` gives tables as DataFrames, for instance from a warehouse
+    (``bookfin.sources.warehouse``); the others are read from ``base_dir``.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str | None = None, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base_dir = base_dir
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(frames or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)
         if name not in self._cache:
+            if self.base_dir is None:
+                raise ValueError(f"neither a folder nor a DataFrame is given for the table {name}")
             self._cache[name] = read_table(self.spark, self.base_dir, name)
         return self._cache[name]
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    def dimension(self, name: str) -> DataFrame | None:
+        """An optional reference table (``offices``, ``tour_operators``, ``countries``), or None without it."""
+        if name in self._cache or self.base_dir is None:
+            return self._cache.get(name)
+        return if_there(lambda: read_table(self.spark, self.base_dir, name))
