@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,13 +52,18 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def sampled_features(rows: DataFrame, label: str) -> tuple[np.ndarray, list]:
-    """Features and labels of ``rows`` (``text``, ``label``), a table that is bounded by the caller."""
+def sampled_features(rows: DataFrame, label: str | Callable[[list[bytes | None]], list[float]]) -> tuple[np.ndarray, list]:
+    """Features and labels of ``rows`` (with ``text``), a table that is bounded by the caller.
+
+    ``label`` is a column, or a function that gives the labels of some texts.
+    """
+    kind = "double" if callable(label) else rows.schema[label].dataType.simpleString()
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [features(x).tobytes() for x in batch.column(0).cast(pa.large_binary()).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column(1)], ["x", "y"])
+            texts = batch.column("text").cast(pa.large_binary()).to_pylist()
+            labels = pa.array(label(texts), pa.float64()) if callable(label) else batch.column(label)
+            yield pa.RecordBatch.from_arrays([pa.array([features(x).tobytes() for x in texts], pa.binary()), labels], ["x", "y"])
 
-    found = rows.select("text", label).mapInArrow(each, f"x binary, y {rows.schema[label].dataType.simpleString()}").collect()
+    found = rows.select("text", *([] if callable(label) else [label])).mapInArrow(each, f"x binary, y {kind}").collect()
     return np.array([np.frombuffer(r.x, np.float32) for r in found]).reshape(-1, WIDTH), [r.y for r in found]

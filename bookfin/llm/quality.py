@@ -66,27 +66,30 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.
     return poor
 
 
-def _pattern(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pattern(text: bytes | None) -> int:
+    """The votes on a text as one number."""
+    return sum(v * 3**k for k, v in enumerate(votes(text)))
+
+
+def _patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [sum(v * 3**k for k, v in enumerate(votes(x))) for x in batch.column("text").cast(pa.large_binary()).to_pylist()]
+        found = [_pattern(x) for x in batch.column("text").cast(pa.large_binary()).to_pylist()]
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32())], ["pattern"])
 
 
 def fit_quality(docs: DataFrame) -> LinearText:
-    found = docs.select("text").mapInArrow(_pattern, "pattern int").groupBy("pattern").count().collect()
+    found = docs.select("text").mapInArrow(_patterns, "pattern int").groupBy("pattern").count().collect()
     if not found:
         return LinearText(np.zeros((WIDTH + 1, 2), np.float32))
     patterns = np.array([[r.pattern // 3**k % 3 for k in range(RULES)] for r in found])
     counts = np.array([r["count"] for r in found], float)
     poor = dict(zip((r.pattern for r in found), estimate(patterns, counts)))
 
-    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = next(_pattern(iter([batch]))).column(0).to_pylist()
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([float(poor.get(x, 0.5)) for x in own])], ["text", "poor"])
+    def labels_of(texts: list[bytes | None]) -> list[float]:
+        return [float(poor.get(_pattern(x), 0.5)) for x in texts]
 
     share = min(1.0, FITTED_ROWS / counts.sum())
-    rows, labels = sampled_features(docs.select("text").sample(share, seed=7).mapInArrow(labelled, "text string, poor double"), "poor")
+    rows, labels = sampled_features(docs.select("text").sample(share, seed=7), labels_of)
     return LinearText.fit(rows, np.column_stack([1 - np.array(labels), labels])) if len(rows) else LinearText(np.zeros((WIDTH + 1, 2), np.float32))
 
 
