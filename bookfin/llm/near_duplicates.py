@@ -29,7 +29,7 @@ from bookfin.runtime import shared_root
 WORDS, PERCENT = 5, 75
 BANDS, ROWS, SHARED_BANDS = 48, 3, 3
 #: Shingles that a task compares at once, about 100 bytes each.
-BLOCK = 250_000
+BLOCK = 1_000_000
 ANCHORS = 8
 
 _random = np.random.default_rng(20)
