@@ -28,7 +28,7 @@ from bookfin.runtime import shared_root
 
 WORDS, PERCENT = 5, 75
 BANDS, ROWS, SHARED_BANDS = 48, 3, 3
-#: Shingles that a task compares at once, about 100 bytes each.
+#: Shingles that a task compares at once, about 50 bytes each.
 BLOCK = 1_000_000
 ANCHORS = 8
 
@@ -75,7 +75,7 @@ def _compare(unit: pd.DataFrame) -> pd.DataFrame:
     links = []
     for _, cell in unit.groupby("cell", sort=False):
         cell = cell.drop_duplicates("doc_id")
-        sets = {int(i): set(shingles(t.encode()).tolist()) for i, t in zip(cell.doc_id, cell.text)}
+        sets = {int(i): shingles(t.encode()) for i, t in zip(cell.doc_id, cell.text)}
         links += spanning_links(sets, PERCENT, frozenset(int(i) for i in cell.doc_id[cell.visits]))
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
