@@ -20,6 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookfin.llm.frames import map_texts
+
 WINDOW, LITERALS = 8, 4
 #: Share of a question's windows, or number of them, that make a leak.
 SHARE, ENOUGH = 0.5, 16
@@ -122,7 +124,7 @@ def benchmark_leaks(docs: DataFrame, questions: DataFrame, block: int = BLOCK) -
                 rows = [(k, *x) for k, text in enumerate(batch.column("text").to_pylist()) if text for x in shared.value.found_in(text, codes)]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array([r[0] for r in rows], pa.int64())), pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.float64())], ["doc_id", "item_id", "share"])
 
-        found.append(docs.select("doc_id", "text").mapInArrow(each, f"doc_id {id_type}, item_id long, share double"))
+        found.append(map_texts(docs.select("doc_id", "text"), each, f"doc_id {id_type}, item_id long, share double"))
     return reduce(DataFrame.union, found)
 
 

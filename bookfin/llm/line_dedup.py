@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from bookfin.llm.frames import replaced
+from bookfin.llm.frames import map_texts, replaced
 from bookfin.llm.line_index import LineIndex
 from bookfin.runtime import shared_root
 
@@ -49,7 +49,7 @@ def frequent_lines(docs: DataFrame, min_docs: int, min_chars: int = 1) -> DataFr
             both = _digests(lines).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["key", "fingerprint"])
 
-    found = docs.select("text").mapInArrow(each, "key long, fingerprint long")
+    found = map_texts(docs.select("text"), each, "key long, fingerprint long")
     return found.groupBy("key", "fingerprint").agg(F.count("*").alias("n_docs")).where(F.col("n_docs") >= min_docs)
 
 
@@ -108,4 +108,4 @@ def _without(docs: DataFrame, indexes, n_shards: int, min_docs: int, first: bool
             n_lines, before = ([len(x) for x in lines], 0) if first else (batch.column("n_lines").to_pylist(), np.array(batch.column("n_dropped").to_pylist()))
             yield replaced(batch, {"text": pa.array(texts, pa.binary()).cast(pa.string()), "n_lines": pa.array(n_lines, pa.int64()), "n_dropped": pa.array(np.array(dropped, np.int64) + before)}, schema.names)
 
-    return kept.mapInArrow(each, schema)
+    return map_texts(kept, each, schema)

@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from bookfin.llm.frames import map_texts
+
 BUCKETS = 2048
 WIDTH = BUCKETS + 1
 PIECE = 1 << 20
@@ -65,5 +67,5 @@ def sampled_features(rows: DataFrame, label: str | Callable[[list[bytes | None]]
             labels = pa.array(label(texts), pa.float64()) if callable(label) else batch.column(label)
             yield pa.RecordBatch.from_arrays([pa.array([features(x).tobytes() for x in texts], pa.binary()), labels], ["x", "y"])
 
-    found = rows.select("text", *([] if callable(label) else [label])).mapInArrow(each, f"x binary, y {kind}").collect()
+    found = map_texts(rows.select("text", *([] if callable(label) else [label])), each, f"x binary, y {kind}").collect()
     return np.array([np.frombuffer(r.x, np.float32) for r in found]).reshape(-1, WIDTH), [r.y for r in found]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from bookfin.llm.frames import replaced
+from bookfin.llm.frames import map_texts, replaced
 from bookfin.llm.linear_text import WIDTH, LinearText, sampled_features
 from bookfin.runtime import shared_root
 
@@ -57,7 +57,7 @@ def _sums(measured: DataFrame, steps: list[np.ndarray], k: int) -> tuple[np.ndar
             total[1:] += (shares * (tokens * (rate > 0))[:, None]).T @ shares
         yield pa.RecordBatch.from_arrays([pa.array(range(total.size), pa.int32()), pa.array(total.ravel())], ["place", "value"])
 
-    found = measured.mapInArrow(each, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).collect()
+    found = map_texts(measured, each, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).collect()
     total = np.zeros((k + 1) * k)
     for r in found:
         total[r.place] = r.value
@@ -85,7 +85,7 @@ def mixed(docs: DataFrame, targets: dict[str, float], domain: str = "lang", labe
             texts = batch.column("text").cast(pa.large_binary()).to_pylist()
             yield pa.RecordBatch.from_arrays([pa.array([float(len((x or b"").split())) for x in texts], pa.float64()), pa.array(model.value.shares(texts).tolist(), pa.list_(pa.float64()))], ["tokens", "shares"])
 
-    measured = docs.select("text").mapInArrow(measure, "tokens double, shares array<double>").checkpoint()
+    measured = map_texts(docs.select("text"), measure, "tokens double, shares array<double>").checkpoint()
     steps: list[np.ndarray] = []
     goal = None
     for _ in range(STEPS):
@@ -105,4 +105,4 @@ def mixed(docs: DataFrame, targets: dict[str, float], domain: str = "lang", labe
             yield replaced(batch, {"rate": pa.array(found, pa.float64())}, schema.names)
 
     chance = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    return docs.mapInArrow(each, schema).withColumn("copies", F.greatest(F.floor(F.col("rate") + chance), F.lit(1)).cast("int"))
+    return map_texts(docs, each, schema).withColumn("copies", F.greatest(F.floor(F.col("rate") + chance), F.lit(1)).cast("int"))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookfin.llm.components import components
+from bookfin.llm.frames import map_texts
 from bookfin.llm.token_groups import spanning_links
 from bookfin.runtime import shared_root
 
@@ -107,7 +108,7 @@ def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     """
     shared_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signatures = texts.mapInArrow(_signatures, "doc_id long, n_shingles long, set long, bands array<long>").checkpoint()
+    signatures = map_texts(texts, _signatures, "doc_id long, n_shingles long, set long, bands array<long>").checkpoint()
     sets = signatures.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
 
     cells = sets.where("doc_id is not null").join(_cells(signatures), "set").select("doc_id", "cell", "n_shingles")

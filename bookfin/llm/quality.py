@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from bookfin.llm.frames import replaced
+from bookfin.llm.frames import map_texts, replaced
 from bookfin.llm.linear_text import WIDTH, LinearText, sampled_features
 
 #: Rows that the linear model is fitted on.
@@ -78,7 +78,7 @@ def _patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_quality(docs: DataFrame) -> LinearText:
-    found = docs.select("text").mapInArrow(_patterns, "pattern int").groupBy("pattern").count().collect()
+    found = map_texts(docs.select("text"), _patterns, "pattern int").groupBy("pattern").count().collect()
     if not found:
         return LinearText(np.zeros((WIDTH + 1, 2), np.float32))
     patterns = np.array([[r.pattern // 3**k % 3 for k in range(RULES)] for r in found])
@@ -109,7 +109,7 @@ def quality_scores(docs: DataFrame) -> DataFrame:
             good = [float(s) if x and x.strip() else 0.0 for x, s in zip(texts, model.value.shares(texts)[:, 0])]
             yield replaced(batch, {"quality": pa.array(good, pa.float64())}, schema.names)
 
-    return docs.mapInArrow(each, schema)
+    return map_texts(docs, each, schema)
 
 
 def good_documents(docs: DataFrame, least: float = 0.5) -> DataFrame:

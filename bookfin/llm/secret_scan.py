@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from bookfin.llm.automaton import Automaton
+from bookfin.llm.frames import map_texts
 
 
 @dataclass(frozen=True)
@@ -77,4 +78,4 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([_spans(x or b"", rules, matchers, automaton.value) for x in texts], kind)], ["doc_id", "secrets"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(each, f"doc_id {id_type}, secrets array<struct<kind: string, start: long, end: long>>")
+    return map_texts(docs.select("doc_id", "text"), each, f"doc_id {id_type}, secrets array<struct<kind: string, start: long, end: long>>")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from bookfin.llm.frames import replaced
+from bookfin.llm.frames import map_texts, replaced
 from bookfin.runtime import shared_root
 
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Señor|Señora|M|Mme|господин|госпожа"
@@ -135,7 +135,7 @@ def _clashes(docs: DataFrame, key: bytes) -> DataFrame:
             values = sorted({v for x in batch.column(0).to_pylist() for v in entities(x)})
             yield pa.RecordBatch.from_arrays([pa.array([v for _, v in values], pa.string()), pa.array([surrogate(*v, key) for v in values], pa.string())], ["value", "other"])
 
-    values = docs.select("text").mapInArrow(each, "value string, other string").distinct().checkpoint()
+    values = map_texts(docs.select("text"), each, "value string, other string").distinct().checkpoint()
     return values.join(values.select(F.col("value").alias("other")).distinct(), "other", "left_semi").select("value")
 
 
@@ -171,4 +171,4 @@ def with_surrogates(docs: DataFrame, key: bytes, most_clashes: int = 1_000_000)
             results = [(None, 0) if x is None else replaced_text(x, put) for x in batch.column("text").to_pylist()]
             yield replaced(batch, {"text": pa.array([t for t, _ in results], pa.string()), "n_replaced": pa.array([n for _, n in results], pa.int64())}, schema.names)
 
-    return docs.mapInArrow(each, schema)
+    return map_texts(docs, each, schema)

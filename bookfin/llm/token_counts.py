@@ -19,6 +19,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookfin.llm.frames import map_texts
+
 #: Spaces, which the model writes as U+2581, and what follows up to the next ones.
 PRE_TOKEN = re.compile("[ ▁]+[^ ▁]*")
 #: Rows that the table of frequent pre-tokens is taken from, its size, and that of a worker's memory. They change the speed alone.
@@ -70,7 +72,7 @@ def frequent_lengths(docs: DataFrame, model: bytes) -> dict[str, int]:
 
     share = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
     found: Counter[str] = Counter()
-    for r in docs.select("text").sample(share, seed=7).coalesce(16).mapInArrow(each, "word string, n long").toLocalIterator():
+    for r in map_texts(docs.select("text").sample(share, seed=7).coalesce(16), each, "word string, n long").toLocalIterator():
         found[r.word] += r.n
     counter = PieceCounter(model)
     return {w: counter.length(w) for w, _ in found.most_common(FREQUENT)} if counter.splits else {}
@@ -97,4 +99,4 @@ def token_counts(docs: DataFrame, model_path: str | None = None, limit: int = 40
 
     rows = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(each, f"doc_id {id_type}, n_bytes long, n_tokens long").withColumn("over_limit", F.col("n_tokens") > limit)
+    return map_texts(rows, each, f"doc_id {id_type}, n_bytes long, n_tokens long").withColumn("over_limit", F.col("n_tokens") > limit)

@@ -21,6 +21,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookfin.llm.frames import map_texts
+
 #: The model is fitted on at most so many labelled rows of each kind.
 TOXIC_ROWS, ORDINARY_ROWS = 2500, 6000
 DICTIONARY, REMEMBERED, LONGEST = 16_384, 300_000, 60
@@ -137,5 +139,5 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([model.value.score(x) for x in batch.column("text").to_pylist()], pa.float64())], ["doc_id", "score"])
 
-    scored = docs.select("doc_id", "text").mapInArrow(each, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+    scored = map_texts(docs.select("doc_id", "text"), each, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
     return scored.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
