@@ -38,18 +38,27 @@ def _keys(text: bytes | None) -> list[bytes]:
     return [x.strip(WHITE_SPACE).lower() for x in (text or b"").split(b"\n")]
 
 
-def frequent_lines(docs: DataFrame, min_docs: int, min_chars: int = 1) -> DataFrame:
-    """``key``, ``fingerprint`` and ``n_docs`` of the lines found in at least ``min_docs`` rows."""
+def frequent_lines(docs: DataFrame, min_docs: int, min_chars: int = 1, copies_count: bool = True) -> DataFrame:
+    """``key``, ``fingerprint`` and ``n_docs`` of the lines found in at least ``min_docs`` rows, or distinct texts."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lines: list[bytes] = []
+            texts: list[int] = []
             for text in batch.column(0).cast(pa.large_binary()).to_pylist():
-                lines += {x for x in _keys(text) if len(x) >= min_chars and len(x.decode()) >= min_chars}
+                keys = _keys(text)
+                own = {x for x in keys if len(x) >= min_chars and len(x.decode()) >= min_chars}
+                lines += own
+                if not copies_count:
+                    texts += [xxhash.xxh3_64_intdigest(b"\n".join(keys)) - 2**63] * len(own)
             both = _digests(lines).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["key", "fingerprint"])
+            columns = [pa.array(both[:, 0]), pa.array(both[:, 1])]
+            yield pa.RecordBatch.from_arrays(columns if copies_count else [*columns, pa.array(texts, pa.int64())], names)
 
-    found = map_texts(docs.select("text"), each, "key long, fingerprint long")
+    names = ["key", "fingerprint"] if copies_count else ["key", "fingerprint", "of_text"]
+    found = map_texts(docs.select("text"), each, ", ".join(f"{x} long" for x in names))
+    if not copies_count:
+        found = found.distinct()
     return found.groupBy("key", "fingerprint").agg(F.count("*").alias("n_docs")).where(F.col("n_docs") >= min_docs)
 
 
@@ -60,7 +69,7 @@ def _build(lines: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"shard": [lines.shard.iloc[0]], "sizes": [index.sizes], "bits": [index.bits.tobytes()], "fingerprints": [index.fingerprints.tobytes()], "counts": [index.counts.tobytes()]})
 
 
-def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, shards_at_once: int = SHARDS_AT_ONCE, keys_per_shard: int = KEYS_PER_SHARD) -> DataFrame:
+def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, shards_at_once: int = SHARDS_AT_ONCE, keys_per_shard: int = KEYS_PER_SHARD, copies_count: bool = True) -> DataFrame:
     """``docs`` with every line dropped that occurs in at least ``min_docs`` of its rows.
 
     Lines end at ``\\n``; they are the same if equal without white space at their
@@ -68,11 +77,12 @@ def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     ``n_lines`` (before dropping) and ``n_dropped``, in place of columns of these
     names; all other columns stay. A missing or empty text is one empty line and comes
     out empty. Repeated rows count as documents of their own. An empty table stays
-    empty.
+    empty. Without ``copies_count``, rows whose lines are all the same count as one, so
+    that a text isn't lost only because it has many copies.
     """
     spark = docs.sparkSession
     shared_root(spark)
-    lines = frequent_lines(docs, min_docs, min_chars).checkpoint()
+    lines = frequent_lines(docs, min_docs, min_chars, copies_count).checkpoint()
     n_shards = max(1, -(-lines.count() // keys_per_shard))
     lines = lines.withColumn("shard", F.pmod(F.shiftrightunsigned("key", 17), F.lit(n_shards)).cast("int"))
     shards = lines.groupBy("shard").applyInPandas(_build, "shard int, sizes array<long>, bits binary, fingerprints binary, counts binary")

@@ -24,8 +24,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop lines that ten or more documents hold, and documents of which nothing is left."""
-    kept = drop_frequent_lines(docs, min_docs=10).where(F.trim("text") != "")
+    """Drop lines that ten or more different texts hold, and documents of which nothing is left.
+
+    Copies of a text count once: which of them stays is for the near duplicates to say.
+    """
+    kept = drop_frequent_lines(docs, min_docs=10, copies_count=False).where(F.trim("text") != "")
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
