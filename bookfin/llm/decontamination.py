@@ -3,8 +3,9 @@
 Numbers (with their units) and names become typed placeholders, in questions and
 documents alike. Windows of eight such tokens are hashed and looked up in a table of
 all questions' windows, which is broadcast in blocks of bounded size. A question
-counts as found if enough of its windows stand in one stretch of the document, and if
-each value in the question stands for the same value throughout that stretch.
+counts as found if enough of its windows stand in one stretch of the document, also
+with words added or left out between them, and if each value in the question stands
+for the same value throughout that stretch.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookfin.llm.frames import map_texts
+from bookfin.llm.letters import CAPITAL, SMALL
 
 WINDOW, LITERALS = 8, 4
 #: Share of a question's windows, or number of them, that make a leak.
@@ -28,19 +30,19 @@ SHARE, ENOUGH = 0.5, 16
 #: Characters of question text that are broadcast together.
 BLOCK = 20_000_000
 UNITS = "km|cm|mm|kg|mg|ml|km/h|mph|miles?|met(?:er|re)s?|feet|inch(?:es)?|pounds?|hours?|minutes?|seconds?|days?|weeks?|years?|dollars?|euros?|percent"
-TOKEN = re.compile(rf"[$€£]?\d+(?:[.,:/]\d+)*(?:\s?(?:{UNITS})\b|\s?%)?|[^\W\d_]+")
+TOKEN = re.compile(rf"[$€£]?\d+(?:[.,:/]\d+)*(?:\s?(?:{UNITS})\b|\s?%)?|[{CAPITAL}][{SMALL}]+(?:[ -][{CAPITAL}][{SMALL}]+)+(?![^\W\d_])|[^\W\d_]+")
 SENTENCE_START = re.compile(r"(?:^|[.!?:]\s+|\n\s*)[^\W\d_]")
 QUANTITY, NAME = (np.uint64(xxhash.xxh3_64_intdigest(x)) for x in ("quantity", "name"))
 _PLACES = [np.uint64(x) for x in np.random.default_rng(8).integers(0, 2**63, WINDOW, dtype=np.uint64) | np.uint64(1)]
 
 
 class _Codes(dict):
-    """Hash of each token; quantities and names share one each."""
+    """Hash of each token; quantities and names share one each. Capitalised words in a row are one name."""
 
     def __missing__(self, token: str) -> int:
         if len(self) > 300_000:
             self.clear()
-        is_name = len(token) > 1 and token[0].isupper() and token[1:].islower()
+        is_name = len(token) > 1 and token[0].isupper() and (token[1:].islower() or not token.isalpha())
         self[token] = code = int(QUANTITY if not token[0].isalpha() else NAME if is_name else xxhash.xxh3_64_intdigest(token.lower()))
         return code
 
@@ -82,25 +84,49 @@ class Questions:
         """Questions in ``text``, each with the share of its windows."""
         tokens, _, windows = templates(text, codes)
         first = np.searchsorted(self.hashes, windows)
-        stretches: dict[tuple[int, int], list[int]] = defaultdict(list)
+        shifts: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         for at in np.flatnonzero(self.hashes[np.minimum(first, len(self.hashes) - 1)] == windows) if len(self.hashes) else ():
             for k in range(first[at], len(self.hashes)):
                 if self.hashes[k] != windows[at]:
                     break
                 item, place = self.places[k]
-                stretches[item, int(at) - place].append(place)
+                shifts[item][int(at) - place].append(place)
         best: Counter[int] = Counter()
-        for (item, shift), places in stretches.items():
-            if (len(places) >= min(ENOUGH, SHARE * self.n_windows[item])) and self._consistent(item, places, tokens, shift):
-                best[item] = max(best[item], len(places))
+        for item, own in shifts.items():
+            for places in _stretches(own):
+                if len(places) >= min(ENOUGH, SHARE * self.n_windows[item]) and self._consistent(item, places, tokens):
+                    best[item] = max(best[item], len(places))
         return [(item, n / self.n_windows[item]) for item, n in sorted(best.items())]
 
-    def _consistent(self, item: int, places: list[int], tokens: list[str], shift: int) -> bool:
+    def _consistent(self, item: int, places: dict[int, int], tokens: list[str]) -> bool:
         own, slots = self.tokens[item]
-        pairs = {(own[k], tokens[k + shift]) for p in places for k in range(p, p + WINDOW) if slots[k]}
+        pairs = {(own[k], tokens[k + shift]) for p, shift in places.items() for k in range(p, p + WINDOW) if slots[k]}
         return len({a for a, _ in pairs}) == len(pairs)
 
 
+def _stretches(shifts: dict[int, list[int]]) -> Iterator[dict[int, int]]:
+    """Question windows that stand together in a document, each with its shift.
+
+    ``shifts`` has the windows found at each distance between document and question. Words
+    added or left out change the distance a little, so neighbouring ones are also taken
+    together. A window found at several of them counts once, where most others are.
+    """
+    near: list[int] = []
+    for shift in sorted(shifts):
+        yield dict.fromkeys(shifts[shift], shift)
+        if near and shift - near[-1] > WINDOW:
+            yield from _together(shifts, near)
+            near = []
+        near.append(shift)
+    yield from _together(shifts, near)
+
+
+def _together(shifts: dict[int, list[int]], near: list[int]) -> Iterator[dict[int, int]]:
+    if len(near) > 1:
+        most = max(near, key=lambda x: len(shifts[x]))
+        yield {p: x for x in sorted(near, key=lambda x: -abs(x - most)) for p in shifts[x]}
+
+
 def benchmark_leaks(docs: DataFrame, questions: DataFrame, block: int = BLOCK) -> DataFrame:
     """``doc_id``, ``item_id`` and ``share`` of each question (``item_id``, ``text``) found in a text of ``docs``.
 

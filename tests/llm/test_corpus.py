@@ -142,6 +142,19 @@ def test_leaks(spark, empty):
     assert benchmark_leaks(empty, questions).count() == 0 and benchmark_leaks(rows, questions.limit(0)).count() == 0
 
 
+def test_leaks_with_words_added_or_names_of_other_length(spark):
+    question = "a courier leaves the harbour of Paris at noon with 12 parcels and rides along the river until the road turns north towards the old mill of her aunt"
+    docs = {
+        1: question.replace("rides", "slowly rides"),
+        2: question.replace("and rides", "rides"),
+        3: question.replace("Paris", "New York"),
+        4: question.replace("Paris", "New York").replace("and rides", "and then she rides"),
+    }
+    rows = spark.createDataFrame([(k, f"{prose(20)} {x} {prose(20)}") for k, x in docs.items()], "doc_id long, text string")
+    found = benchmark_leaks(rows, spark.createDataFrame([(7, question)], "item_id long, text string")).collect()
+    assert {r.doc_id for r in found} == set(docs) and all(0.5 <= r.share <= 1 for r in found)
+
+
 def test_quality(spark, empty):
     good = [prose(100).capitalize() + "." for _ in range(150)]
     poor = [prose(60).upper().replace(" ", "!! ") for _ in range(15)] + [" ".join([w] * 30) for w in WORDS[:15]] + [None, "", " "]
