@@ -4,8 +4,9 @@ Every replacement is a keyed permutation of the values with the same format: dig
 stay digits, vowels vowels, and given names stay in the list of their gender and
 script. So different people never get the same replacement, and one person gets the
 same one in every document, without any table of people. What a permutation can't
-rule out is that a replacement is some other person's real value; a pass over the
-corpus finds these few, and they are permuted once more with another key.
+rule out is that a replacement is some other person's real value. A pass over the
+corpus finds these few; they are permuted with further keys until each has a value
+that is neither real nor given to anyone else, and joined to the texts that need them.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -45,6 +46,12 @@ GIVEN = (
 LETTERS = [x for y in ("aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóú", "äöü", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "0123456789") for x in {y, y.upper()}]
 CLASS = {c: x for x in LETTERS for c in x}
 ROUNDS = 6
+#: After so many further keys, names, phone numbers and e-mail addresses also get longer: then their format has too few values.
+SAME_LENGTH = 4
+#: Columns that texts have in between.
+TEXT_KEY, CHANGES = "_text_key", "_changes"
+#: Texts with values of their own that are broadcast; more are joined by a shuffle.
+BROADCAST = 100_000
 
 
 def _shifts(key: bytes, *parts) -> bytes:
@@ -102,73 +109,116 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     return f"{_letters(given, key, 'given ' + family)} {family}"
 
 
-def _found(m: re.Match[str]) -> tuple[str, str]:
-    kind = next(k for k in ("email", "ip", "card", "phone", "name") if m[k] is not None)
-    return kind, f"{m['given']} {m['family']}" if kind == "name" else m[0]
-
-
 def _may_hold(line: str) -> bool:
     return SIGNS.search(line) is not None or any(x in line for x in TITLE_SIGNS)
 
 
-def entities(text: str | None) -> Iterator[tuple[str, str]]:
-    """Kind and value of each entity of a text; none spans lines."""
+def entities(text: str | None) -> list[tuple[int, int, str, str]]:
+    """Start, end, kind and value of each entity of a text; none spans lines."""
+    found, at = [], 0
     for line in (text or "").split("\n"):
         if _may_hold(line):
-            yield from map(_found, ENTITY.finditer(line))
+            for m in ENTITY.finditer(line):
+                kind = next(k for k in ("email", "ip", "card", "phone", "name") if m[k] is not None)
+                start = m.start("given") if kind == "name" else m.start()
+                found.append((at + start, at + m.end(), kind, line[start : m.end()]))
+        at += len(line) + 1
+    return found
 
 
-def replaced_text(text: str, put) -> tuple[str, int]:
-    lines, total = text.split("\n"), 0
-    for k, line in enumerate(lines):
-        if _may_hold(line):
-            lines[k], n = ENTITY.subn(put, line)
-            total += n
-    return "\n".join(lines), total
+def one_person(kind: str, value: str) -> str:
+    """What all spellings of ``value`` have in common."""
+    return value.lower() if kind == "email" else value
+
+
+def replaced_text(text: str, first: Callable[[str, str], str], others: dict[tuple[str, str], str]) -> tuple[str, int]:
+    """``text`` with its entities' replacements, from ``others`` where it has one, and their number."""
+    parts, done, found = [], 0, entities(text)
+    for start, end, kind, value in found:
+        person = one_person(kind, value)
+        new = others.get((kind, person)) or first(kind, person)
+        if kind == "email":  # the host stays as it is written
+            new = new.partition("@")[0] + value[value.index("@") :]
+        parts += [text[done:start], new]
+        done = end
+    return "".join([*parts, text[done:]]), len(found)
 
 
-def _clashes(docs: DataFrame, key: bytes) -> DataFrame:
-    """Values whose replacement is a real value of the corpus."""
+def another(kind: str, value: str, key: bytes, attempt: int) -> str:
+    """A further replacement for ``value``, in case those of earlier attempts are taken."""
+    if attempt > SAME_LENGTH and kind in ("name", "email", "phone"):
+        value, at, host = value.partition("@")
+        value = "".join(c if c in CLASS or not c.isalpha() else "e" for c in value) + (("00" if kind == "phone" else "ne") * attempt)[: attempt - SAME_LENGTH] + at + host
+    return surrogate(kind, value, key + b"again%d" % attempt)
+
+
+def _mapped(values: DataFrame, new: Callable[[str, str], str]) -> DataFrame:
+    """``kind`` and ``value`` with their replacement ``new``."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = sorted({v for x in batch.column(0).to_pylist() for v in entities(x)})
-            yield pa.RecordBatch.from_arrays([pa.array([v for _, v in values], pa.string()), pa.array([surrogate(*v, key) for v in values], pa.string())], ["value", "other"])
+            found = [new(*x) for x in zip(batch.column("kind").to_pylist(), batch.column("value").to_pylist())]
+            yield replaced(batch, {"new": pa.array(found, pa.string())}, ["kind", "value", "new"])
+
+    return map_texts(values.select("kind", "value"), each, "kind string, value string, new string")
+
 
-    values = map_texts(docs.select("text"), each, "value string, other string").distinct().checkpoint()
-    return values.join(values.select(F.col("value").alias("other")).distinct(), "other", "left_semi").select("value")
+def _settled(values: DataFrame, key: bytes) -> DataFrame | None:
+    """``kind``, ``value`` and ``new`` of those ``values`` whose first replacement is a real value, if there are any."""
+    first = _mapped(values, lambda kind, value: surrogate(kind, value, key)).checkpoint()
+    real = first.select(F.col("value").alias("new"))
+    left, settled, attempt = first.join(real, "new", "left_semi").select("kind", "value").checkpoint(), None, 0
+    taken = real.union(first.select("new"))
+    while not left.isEmpty():
+        attempt += 1
+        tried = _mapped(left, lambda kind, value, attempt=attempt: another(kind, value, key, attempt)).checkpoint()
+        free = tried.join(taken, "new", "left_anti")
+        chosen = free.groupBy("new").agg(F.min(F.struct("kind", "value")).alias("of")).select("of.kind", "of.value", "new").checkpoint()
+        settled = chosen if settled is None else settled.union(chosen)
+        taken = taken.union(chosen.select("new"))
+        left = left.join(chosen, ["kind", "value"], "left_anti").checkpoint()
+    return settled
 
 
-def with_surrogates(docs: DataFrame, key: bytes, most_clashes: int = 1_000_000) -> DataFrame:
+def _changes(docs: DataFrame, key: bytes) -> DataFrame | None:
+    """By hash of the text, the replacements that aren't the first ones, if there are any."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = sorted({(at, kind, one_person(kind, value)) for at, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) for *_, kind, value in entities(text)})
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.string(), pa.string()))], [TEXT_KEY, "kind", "value"])
+
+    places = map_texts(docs.select(F.xxhash64("text").alias(TEXT_KEY), "text"), each, f"{TEXT_KEY} long, kind string, value string").checkpoint()
+    settled = _settled(places.select("kind", "value").distinct(), key)
+    if settled is None:
+        return None
+    found = places.join(settled, ["kind", "value"]).groupBy(TEXT_KEY).agg(F.collect_set(F.struct("kind", "value", "new")).alias(CHANGES)).checkpoint()
+    return F.broadcast(found) if found.count() <= BROADCAST else found
+
+
+def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_replaced``.
 
     Finds e-mail and IP addresses, card and phone numbers, and names behind a title.
     ``key`` decides the replacements; keep it secret. E-mail hosts stay. ``n_replaced``
     takes the place of a column of that name, all others stay. Missing texts stay missing.
-    Repeated rows get equal texts; an empty table stays empty. More than ``most_clashes``
-    replacements that are real values are an error: then formats are too short for the corpus.
+    Repeated rows get equal texts; an empty table stays empty. No replacement is a real
+    value of the corpus or stands for two people; where a format has too few values for
+    that, names, phone numbers and e-mail addresses get longer.
     """
     shared_root(docs.sparkSession)
-    found = _clashes(docs, key).limit(most_clashes + 1).collect()
-    if len(found) > most_clashes:
-        raise ValueError("too many replacements are real values of the corpus")
-    clashes = docs.sparkSession.sparkContext.broadcast({r.value for r in found})
     docs = docs.drop("n_replaced")
     schema = StructType([*docs.schema.fields, StructField("n_replaced", LongType())])
+    changes = _changes(docs, key)
+    if changes is not None:
+        docs = docs.withColumn(TEXT_KEY, F.xxhash64("text")).join(changes, TEXT_KEY, "left").drop(TEXT_KEY)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        @lru_cache(100_000)
-        def other(kind: str, value: str) -> str:
-            new = surrogate(kind, value, key)
-            return surrogate(kind, new, key + b"again") if value in clashes.value else new
-
-        def put(m: re.Match[str]) -> str:
-            kind, value = _found(m)
-            new = other(kind, value)
-            return m[0][: m.start("given") - m.start()] + new if kind == "name" else new
-
+        first = lru_cache(100_000)(lambda kind, value: surrogate(kind, value, key))
         for batch in batches:
-            results = [(None, 0) if x is None else replaced_text(x, put) for x in batch.column("text").to_pylist()]
+            texts = batch.column("text").to_pylist()
+            own = batch.column(CHANGES).to_pylist() if CHANGES in batch.schema.names else [None] * len(texts)
+            results = [(None, 0) if x is None else replaced_text(x, first, {(c["kind"], c["value"]): c["new"] for c in o or ()}) for x, o in zip(texts, own)]
             yield replaced(batch, {"text": pa.array([t for t, _ in results], pa.string()), "n_replaced": pa.array([n for _, n in results], pa.int64())}, schema.names)
 
     return map_texts(docs, each, schema)

@@ -193,3 +193,13 @@ def test_surrogates(spark, empty):
     assert mail in found[1].text and mail != "john.k@example.org"
     assert len({surrogate("phone", f"0{a:03d} 555-{b:03d}0", b"k") for a in range(100) for b in range(100)}) == 10_000
     assert with_surrogates(empty, b"k").count() == 0
+
+
+def test_surrogates_are_nobody_elses(spark):
+    # Addresses made up for the test: 60 of the 105 that have this format, so most first replacements are real ones.
+    people = [f"{a}{b}@example.org" for a in "bcdfghjklmnp" for b in "aeiou"]
+    rows = [(k, f"Write to {x} or {x.upper()}") for k, x in enumerate(people)]
+    found = with_surrogates(spark.createDataFrame(rows, "doc_id long, text string"), b"k").collect()
+    new = [re.findall(r"(\S+)@", r.text) for r in found]
+    assert all(a == b for a, b in new) and len({a for a, _ in new}) == len(people)
+    assert not {f"{a}@example.org" for a, _ in new} & set(people)
