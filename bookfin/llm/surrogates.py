@@ -23,15 +23,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from bookfin.llm.frames import map_texts, replaced
+from bookfin.llm.letters import CAPITAL, SMALL
 from bookfin.runtime import shared_root
 
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Señor|Señora|M|Mme|господин|госпожа"
+#: A letter that isn't small, which scripts without capitals have too, and a word of a name.
+_BIG, _ANY = rf"[^\W\d_{SMALL}]", r"[^\W\d_]"
+NAME = rf"(?:{_BIG}{_ANY}+|{_BIG}(?=['’])|[^\W\d_{SMALL}{CAPITAL}])(?:[-'’]{_BIG}{_ANY}+)*"
+#: "M" is also a size or a million: without a dot, two names have to follow.
+_TITLE = TITLES.replace("|M|", rf"|M(?=\.| {NAME} {NAME})|")
+_BETWEEN = "von|van|zu|de|del|della|der|den|di|da|la|le|du"
+NAME_WORD = re.compile(rf"(?<!\w){NAME}")
 ENTITY = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))"
     r"|(?P<card>(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d))"
-    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\d))"
-    rf"|(?P<name>\b(?:{TITLES})\.? (?P<given>[^\W\d_]+) (?P<family>[^\W\d_]+))"
+    r"|(?P<phone>(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}"
+    r"|(?:\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?\d{1,2}|0\d)(?:[ .-]\d{2}){4}|\+\d{8,15}|0[1-9]\d{8,9})(?!\d))"
+    rf"|(?<![\w'’])(?:(?:{_TITLE})\.? )+(?P<name>(?:(?:{NAME}|{_BIG}\.) ){{0,2}}(?:(?:{_BETWEEN}) ){{0,3}}{NAME})"
 )
 #: A line without any of these holds no entity, which is quick to tell.
 SIGNS, TITLE_SIGNS = re.compile("[0-9@]"), [x + end for x in TITLES.split("|") for end in (" ", ". ")]
@@ -42,6 +51,7 @@ GIVEN = (
     ("Анна", "Елена", "Ирина", "Мария", "Ольга", "Юлия"),
     ("Алексей", "Борис", "Иван", "Михаил", "Павел", "Сергей"),
 )
+LISTED = {x for names in GIVEN for x in names}
 #: Letters that stand for each other.
 LETTERS = [x for y in ("aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóú", "äöü", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "0123456789") for x in {y, y.upper()}]
 CLASS = {c: x for x in LETTERS for c in x}
@@ -87,7 +97,7 @@ def _check_digit(digits: str) -> int:
 
 
 def surrogate(kind: str, value: str, key: bytes) -> str:
-    """The value that stands for ``value``; for names, ``value`` is the given and the family name."""
+    """The value that stands for ``value``; for names, ``value`` is the family name, with or without given names before it."""
     if kind == "email":
         person, _, host = value.partition("@")
         return f"{_letters(person.lower(), key, f'email {host.lower()}')}@{host}"
@@ -101,12 +111,20 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     if kind == "phone":  # so does the country
         country = re.match(r"(?:\+\d{1,3}[ .-]?)?", value)[0]
         return country + _letters(value[len(country) :], key, kind + country)
-    given, family = value.split(" ")
-    family = _letters(family, key, "family")
+    *given, family = value.split(" ")
+    return " ".join([*(_given(x, family, key) for x in given), _letters(family, key, "family")])
+
+
+def _given(given: str, family: str, key: bytes) -> str:
+    """The given name that stands for ``given`` in this family; words like "von" stay."""
+    if given[0].islower():
+        return given
     for names in GIVEN:
         if given in names:
-            return f"{names[(names.index(given) + _shifts(key, 'given', family)[0]) % len(names)]} {family}"
-    return f"{_letters(given, key, 'given ' + family)} {family}"
+            return names[(names.index(given) + _shifts(key, "given", family)[0]) % len(names)]
+    while (given := _letters(given, key, "given " + family)) in LISTED:  # those stand for each other
+        pass
+    return given
 
 
 def _may_hold(line: str) -> bool:
@@ -114,24 +132,43 @@ def _may_hold(line: str) -> bool:
 
 
 def entities(text: str | None) -> list[tuple[int, int, str, str]]:
-    """Start, end, kind and value of each entity of a text; none spans lines."""
+    """Start, end, kind and value of each entity of a text; none spans lines.
+
+    A name found behind a title is also found where the text has it without one.
+    """
     found, at = [], 0
     for line in (text or "").split("\n"):
         if _may_hold(line):
             for m in ENTITY.finditer(line):
                 kind = next(k for k in ("email", "ip", "card", "phone", "name") if m[k] is not None)
-                start = m.start("given") if kind == "name" else m.start()
-                found.append((at + start, at + m.end(), kind, line[start : m.end()]))
+                found.append((at + m.start(kind), at + m.end(), kind, m[kind]))
         at += len(line) + 1
-    return found
+    names = [value.split(" ") for *_, kind, value in found if kind == "name"]
+    return sorted(found + _mentions(text or "", found, names)) if names else found
+
+
+def _mentions(text: str, found: list[tuple[int, int, str, str]], names: list[list[str]]) -> list[tuple[int, int, str, str]]:
+    """Where else the text has one of ``names``, with or without a given name."""
+    families, given = {x[-1] for x in names}, LISTED.union(*(x[:-1] for x in names))
+    mentions = []
+    for start, end in zip([0, *(x[1] for x in found)], [*(x[0] for x in found), len(text)]):
+        first = before = -1  # start and end of the given names just passed
+        for m in NAME_WORD.finditer(text, start, end):
+            follows = m.start() == before + 1 and text[before] == " "
+            if m[0] in families:
+                at = first if follows else m.start()
+                mentions.append((at, m.end(), "name", text[at : m.end()]))
+            elif m[0] in given:
+                first, before = first if follows else m.start(), m.end()
+    return mentions
 
 
 def one_person(kind: str, value: str) -> str:
-    """What all spellings of ``value`` have in common."""
-    return value.lower() if kind == "email" else value
+    """What all spellings of ``value`` have in common; for names, the family."""
+    return value.lower() if kind == "email" else value.rpartition(" ")[2] if kind == "name" else value
 
 
-def replaced_text(text: str, first: Callable[[str, str], str], others: dict[tuple[str, str], str]) -> tuple[str, int]:
+def replaced_text(text: str, key: bytes, first: Callable[[str, str], str], others: dict[tuple[str, str], str]) -> tuple[str, int]:
     """``text`` with its entities' replacements, from ``others`` where it has one, and their number."""
     parts, done, found = [], 0, entities(text)
     for start, end, kind, value in found:
@@ -139,6 +176,8 @@ def replaced_text(text: str, first: Callable[[str, str], str], others: dict[tupl
         new = others.get((kind, person)) or first(kind, person)
         if kind == "email":  # the host stays as it is written
             new = new.partition("@")[0] + value[value.index("@") :]
+        if kind == "name":
+            new = " ".join([*(_given(x, person, key) for x in value.split(" ")[:-1]), new])
         parts += [text[done:start], new]
         done = end
     return "".join([*parts, text[done:]]), len(found)
@@ -199,7 +238,8 @@ def _changes(docs: DataFrame, key: bytes) -> DataFrame | None:
 def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_replaced``.
 
-    Finds e-mail and IP addresses, card and phone numbers, and names behind a title.
+    Finds e-mail and IP addresses, card and phone numbers, and names behind a title, which
+    are then replaced in the whole text.
     ``key`` decides the replacements; keep it secret. E-mail hosts stay. ``n_replaced``
     takes the place of a column of that name, all others stay. Missing texts stay missing.
     Repeated rows get equal texts; an empty table stays empty. No replacement is a real
@@ -218,7 +258,7 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
         for batch in batches:
             texts = batch.column("text").to_pylist()
             own = batch.column(CHANGES).to_pylist() if CHANGES in batch.schema.names else [None] * len(texts)
-            results = [(None, 0) if x is None else replaced_text(x, first, {(c["kind"], c["value"]): c["new"] for c in o or ()}) for x, o in zip(texts, own)]
+            results = [(None, 0) if x is None else replaced_text(x, key, first, {(c["kind"], c["value"]): c["new"] for c in o or ()}) for x, o in zip(texts, own)]
             yield replaced(batch, {"text": pa.array([t for t, _ in results], pa.string()), "n_replaced": pa.array([n for _, n in results], pa.int64())}, schema.names)
 
     return map_texts(docs, each, schema)

@@ -18,7 +18,7 @@ from bookfin.llm.mixing import mixed
 from bookfin.llm.near_duplicates import near_duplicates
 from bookfin.llm.quality import quality_scores
 from bookfin.llm.secret_scan import find_secrets
-from bookfin.llm.surrogates import surrogate, with_surrogates
+from bookfin.llm.surrogates import entities, surrogate, with_surrogates
 from bookfin.llm.token_counts import token_counts
 from bookfin.llm.toxicity import toxicity_scores
 
@@ -203,3 +203,15 @@ def test_surrogates_are_nobody_elses(spark):
     new = [re.findall(r"(\S+)@", r.text) for r in found]
     assert all(a == b for a, b in new) and len({a for a, _ in new}) == len(people)
     assert not {f"{a}@example.org" for a, _ in new} & set(people)
+
+
+def test_names_and_phone_numbers_in_their_usual_forms(spark):
+    # People and numbers made up for the test.
+    text = "Mr. Keller said that Prof. Dr. Anna Maria Lindholm and Herr von Tarn came.\nJohn Keller, Keller's aunt and Lindholm left.\nCall 06 12 34 56 78, +33 6 12 34 56 78, +33612345678, 0612345678 or (555) 555-0101, I'M SURE, for 5 M Euro."
+    names = ["Keller", "Anna Maria Lindholm", "von Tarn", "John Keller", "Keller", "Lindholm"]
+    phones = ["06 12 34 56 78", "+33 6 12 34 56 78", "+33612345678", "0612345678", "(555) 555-0101"]
+    assert [x for *_, x in entities(text)] == names + phones
+    new = with_surrogates(spark.createDataFrame([(1, text)], "doc_id long, text string"), b"k").first()
+    assert new.n_replaced == 11 and not any(x in new.text for x in ["Keller", "Lindholm", "Tarn", *phones])
+    family = re.match(r"Mr\. (\w+) said that Prof\. Dr\. ", new.text)[1]
+    assert new.text.count(family) == 3 and "Herr von " in new.text and new.text.endswith("I'M SURE, for 5 M Euro.")
