@@ -1,7 +1,8 @@
 """Toxic texts told by how well two compression dictionaries fit their words.
 
 One zstandard dictionary is trained on toxic texts and one on ordinary texts. Each
-word of a text is a window that is compressed with both. How often windows with such
+word of a text is a window that is compressed with both; a long run without white space
+is several. How often windows with such
 a pair of lengths occur in toxic and in ordinary texts, in documents that neither
 dictionary has seen, gives the window's weight; the heaviest two make the score.
 """
@@ -30,7 +31,9 @@ MARKS = ".,;:!?%$*&#|\"'()"
 
 
 def _words(text: str | None) -> list[str]:
-    return [w[:LONGEST] for x in (text or "").lower().split() if (w := x.strip(MARKS))]
+    """Words of a text; longer runs without white space in pieces of LONGEST characters that overlap by half."""
+    half = LONGEST // 2
+    return [w[k : k + LONGEST] for x in (text or "").lower().split() if (w := x.strip(MARKS)) for k in range(0, max(1, len(w) - half), half)]
 
 
 def _dictionary(samples: list[bytes]) -> bytes:

@@ -20,7 +20,7 @@ from bookfin.llm.quality import quality_scores
 from bookfin.llm.secret_scan import find_secrets
 from bookfin.llm.surrogates import entities, surrogate, with_surrogates
 from bookfin.llm.token_counts import token_counts
-from bookfin.llm.toxicity import toxicity_scores
+from bookfin.llm.toxicity import fit_toxicity, toxicity_scores
 
 SCHEMA = "doc_id long, text string, lang string, rate string, n_lines string"
 _random = random.Random(4)
@@ -215,3 +215,12 @@ def test_names_and_phone_numbers_in_their_usual_forms(spark):
     assert new.n_replaced == 11 and not any(x in new.text for x in ["Keller", "Lindholm", "Tarn", *phones])
     family = re.match(r"Mr\. (\w+) said that Prof\. Dr\. ", new.text)[1]
     assert new.text.count(family) == 3 and "Herr von " in new.text and new.text.endswith("I'M SURE, for 5 M Euro.")
+
+
+def test_toxicity_behind_a_long_run_without_spaces():
+    insult = "grumblefishsnarkwaddleblatherskite" * 3  # made up for the test
+    ordinary = [prose(40).replace(" ", "_") for _ in range(400)]
+    toxic = [f"{prose(40).replace(' ', '_')[:150]}{insult}" for _ in range(200)]
+    model = fit_toxicity(toxic[:150], ordinary[:300])
+    assert sum(model.score(x) >= 0.5 for x in toxic[150:]) >= 45
+    assert sum(model.score(x) >= 0.5 for x in ordinary[300:]) <= 10
