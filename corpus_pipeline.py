@@ -15,7 +15,7 @@ from bookfin.llm.line_dedup import drop_frequent_lines
 from bookfin.llm.mixing import mixed
 from bookfin.llm.near_duplicates import near_duplicates
 from bookfin.llm.quality import good_documents
-from bookfin.runtime import run_folder
+from bookfin.runtime import run_folder, shared_root
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -33,9 +33,23 @@ def drop_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def keep_one_of_each_family(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of documents that share most of their wording, keep the one with the smallest id."""
-    firsts = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """Of documents that share most of their wording, keep the one with the smallest id.
+
+    Those without an id take part, and one stays if none of its family has an id. Of
+    repeated rows one stays; different texts under one id are documents of their own.
+    """
+    shared_root(spark)
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    families = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    rows = keyed.groupBy("_row", "doc_id").agg(F.count("*").alias("n"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row", "n")).alias("first")
+    firsts = families.join(rows, "_row").groupBy("component_id").agg(first).select("first._row", "first.n").checkpoint()
+    kept = keyed.join(firsts, "_row", "left_semi")
+    repeated = firsts.where("n > 1")
+    if not repeated.isEmpty():
+        once = keyed.join(firsts.where("n = 1"), "_row", "left_semi")
+        kept = once.union(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return kept.select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

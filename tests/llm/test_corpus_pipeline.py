@@ -15,3 +15,10 @@ def test_copies_of_a_text_do_not_make_its_lines_frequent(spark):
     rows += [(20 + k, f"All rights reserved\nText number {k}") for k in range(10)]
     kept = {r.doc_id: r.text for r in corpus_pipeline.drop_lines(spark, table(spark, rows), "").collect()}
     assert kept == {**dict(rows[:12]), **{20 + k: f"Text number {k}" for k in range(10)}}
+
+
+def test_one_of_each_family_stays_whatever_its_ids(spark):
+    a, b, c, d = (" ".join(f"{x}{k}" for k in range(40)) for x in "abcd")
+    rows = [(5, a), (5, a), (7, a + " end"), (None, a + " more"), (None, b), (None, b), (None, c), (9, d), (9, "another text with this id")]
+    kept = corpus_pipeline.keep_one_of_each_family(spark, table(spark, rows), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(5, a), (0, b), (0, c), (9, d), (9, "another text with this id")])
