@@ -11,7 +11,7 @@ from bookfin.llm.line_dedup import drop_frequent_lines
 from bookfin.llm.mixing import mixed
 from bookfin.llm.near_duplicates import near_duplicates
 from bookfin.llm.quality import quality_scores
-from bookfin.llm.secret_scan import find_secrets
+from bookfin.llm.secret_scan import BASE_RULES, find_secrets
 from bookfin.llm.surrogates import with_surrogates
 from bookfin.llm.token_counts import token_counts
 from bookfin.llm.toxicity import toxicity_scores
@@ -57,14 +57,17 @@ def documents_without_personal_data(spark: SparkSession, base_dir: str, key: byt
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Number and places of the secrets in each document, with a digest to compare runs by."""
+    """Places of the secrets in each document; number and digest of those that the three base rules find."""
     found = find_secrets(_read(spark, base_dir, "documents"))
 
     def number(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-    return found.select("doc_id", number("assign"), number("access"), number("hex"), F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+    def spans(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    base = F.filter("secrets", lambda s: s.kind.isin([r.kind for r in BASE_RULES]))
+    return found.select("doc_id", number("assign"), number("access"), number("hex"), F.sha2(spans(base), 256).alias("base_sha256"), spans(F.col("secrets")).alias("spans"))
 
 
 def document_families(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,27 +19,42 @@ from bookfin.llm.frames import map_texts
 
 @dataclass(frozen=True)
 class Rule:
-    """``head`` followed by a run of ``run`` characters, of which ``least`` make it a secret. Matches hold no line end."""
+    """``head`` followed by a run of ``run`` characters, of which ``least`` make it a secret, and by ``tail``.
+
+    Matches hold no line end. The automaton looks for ``sign``, a part of every match, if
+    there is one: long counts and open runs side by side would make it very large.
+    """
 
     kind: str
     head: str
     run: str
     least: int
+    tail: str = ""
+    sign: str = ""
 
     @property
     def matcher(self) -> re.Pattern[bytes]:
-        return re.compile(f"{self.head}({self.run}+)".encode())
+        return re.compile(f"{self.head}({self.run}+){self.tail}".encode())
 
     @property
     def scanned(self) -> bytes:
-        return f"{self.head}{self.run}{{{self.least}}}".encode()
+        return (self.sign or f"{self.head}{self.run}{{{self.least}}}").encode()
 
 
-RULES = (
+BASE_RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", "[A-Za-z0-9+/_.=-]", 12),
     Rule("access", "AKIA", "[A-Z0-9]", 14),
     Rule("hex", "", "[0-9a-f]", 16),
 )
+RULES = (
+    *BASE_RULES,
+    Rule("private_key", r"-----BEGIN\x20[A-Z0-9\x20]{0,40}PRIVATE\x20KEY(?:\x20BLOCK)?", "-", 5, sign=r"PRIVATE\x20KEY"),
+    Rule("github", "(?:gh[opsur]_|github_pat_)", "[A-Za-z0-9_]", 36, sign="(?:gh[opsur]|github_pat)_"),
+    Rule("slack", "(?:xox[abeoprs]|xapp)-", "[A-Za-z0-9-]", 10, sign="(?:xox[abeoprs]|xapp)-"),
+    Rule("google", "AIza", "[A-Za-z0-9_-]", 35, sign="AIza"),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.", "[A-Za-z0-9_-]", 16, sign=r"\.eyJ"),
+    Rule("url_password", r"[A-Za-z][A-Za-z0-9+.-]{0,20}://[^\x00-\x20/?#:@]{0,200}:", r"[^\x00-\x20/?#@]", 1, tail="(?=@)", sign="://"),
+)
 
 
 def _spans(text: bytes, rules: tuple[Rule, ...], matchers: list[re.Pattern[bytes]], automaton: Automaton) -> list[dict]:

@@ -14,6 +14,7 @@ from bookfin.llm.automaton import Automaton
 from bookfin.llm.decontamination import benchmark_leaks, without_leaks
 from bookfin.llm.exact_dedup import exact_duplicates
 from bookfin.llm.line_dedup import drop_frequent_lines
+from bookfin.llm.jobs import document_secrets
 from bookfin.llm.mixing import mixed
 from bookfin.llm.near_duplicates import near_duplicates
 from bookfin.llm.quality import quality_scores
@@ -224,3 +225,21 @@ def test_toxicity_behind_a_long_run_without_spaces():
     model = fit_toxicity(toxic[:150], ordinary[:300])
     assert sum(model.score(x) >= 0.5 for x in toxic[150:]) >= 45
     assert sum(model.score(x) >= 0.5 for x in ordinary[300:]) <= 10
+
+
+def test_secrets_of_further_kinds(spark, tmp_path):
+    # Made-up credentials.
+    secrets = {
+        "private_key": "-----BEGIN RSA PRIVATE KEY-----",
+        "github": "ghp_" + "aZ9k" * 9,
+        "slack": "xoxb-12345-MADEUP-zzz",
+        "google": "AIza" + "Zk_9-" * 7,
+        "web_token": "eyJhbGciOi.eyJzdWIiOi.MADEUPsignatureMADEUP",
+        "url_password": "postgres://someone:made:up",
+    }
+    rows = [*((k, f"é {x}{'@host/db' if kind == 'url_password' else ''} x") for k, (kind, x) in enumerate(secrets.items())), (6, "http://host:80/a@b ghp_short"), (7, "token=abcdefghijkl")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in document_secrets(spark, str(tmp_path)).collect()}
+    assert [found[k].spans for k in range(8)] == [*(f"{kind}:2:{2 + len(x)}" for kind, x in secrets.items()), "", "assign:0:18"]
+    assert all(found[k].base_sha256 == sha(found[k].spans if k > 5 else "") for k in found)
+    assert [found[k].n_assign for k in range(8)] == [0] * 7 + [1]
