@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookfin.llm.collocations import collocations
 from bookfin.llm.decontamination import benchmark_leaks
 from bookfin.llm.exact_dedup import exact_duplicates
 from bookfin.llm.line_dedup import drop_frequent_lines
@@ -83,3 +84,8 @@ def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Size of each document in bytes and tokens, and whether it is over 4,096 tokens."""
     return token_counts(_read(spark, base_dir, "documents"))
+
+
+def document_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(_read(spark, base_dir, "documents"))
