@@ -14,7 +14,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain
 
@@ -28,9 +28,13 @@ from pyspark.sql import functions as F
 from bookfin.llm.frames import map_texts
 from bookfin.runtime import shared_root
 
-#: Bytes of text that a task cuts into suffixes at once, and those that make up a bucket.
-CHUNK, BUCKET = 8_000_000, 400_000
-#: Part of the texts that shows which words are very common. That only decides where suffixes go.
+#: Bytes of text in one language that a task cuts into suffixes at once, and bytes of suffixes that it sorts at once.
+CHUNK, SORTED = 8_000_000, 8_000_000
+#: Buckets at least. So many parts of a chunk go to different places.
+BUCKETS = 2048
+#: A word is common if more than this part of all words are that word, or if it would fill a quarter of what is sorted at once.
+COMMON = 0.001
+#: Part of the texts that shows which words are common. That only decides where suffixes go.
 SAMPLE = 0.02
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ENDS = ".,;:!?\n\v\f\r"
@@ -125,48 +129,59 @@ def sorted_counts(words: np.ndarray, starts: np.ndarray, weights: np.ndarray, wi
     return found
 
 
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list[tuple[bytes, bytes]]]]:
+    """Suffixes and counts by language, for some buckets at a time; rows come in order of their buckets."""
+    held: dict[str, list[tuple[bytes, bytes]]] = defaultdict(list)
+    size, last = 0, None
+    for batch in batches:
+        for bucket, lang, suffixes, counts in zip(*(batch.column(c).to_pylist() for c in ("bucket", "lang", "suffixes", "counts"))):
+            if bucket != last and size >= SORTED:
+                yield held
+                held, size = defaultdict(list), 0
+            held[lang].append((suffixes, counts))
+            size, last = size + len(suffixes), bucket
+    if held:
+        yield held
+
+
 def phrase_counts(docs: DataFrame, width: int, least: int) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` of all phrases of up to ``width`` words that occur ``least`` times; the empty phrase counts all words."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    n_buckets = 1 + size // BUCKET
+    n_buckets = max(BUCKETS, size // SORTED)
     some = texts.sample(SAMPLE, seed=5).select(F.explode(F.split(F.translate("text", UPPER + "\t" + ENDS, LOWER + " " * 11), " +")).alias("word")).where("word <> ''")
     n_some = some.count()
-    # At most four words a bucket can be so common.
-    common = frozenset(r.word.encode() for r in some.groupBy("word").count().where(F.col("count") > max(20, n_some / (4 * n_buckets))).collect())
+    often = max(20, n_some * min(COMMON, SORTED / (4 * size + 1)))
+    common = frozenset(r.word.encode() for r in some.groupBy("word").count().where(F.col("count") > often).collect())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[bytes]] = defaultdict(list)
-        n_held = 0
+        sizes: Counter[str] = Counter()
         for batch in chain(batches, [None]):
             if batch is not None:
                 for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.large_binary()).to_pylist()):
                     held[lang].append(text)
-                    n_held += len(text)
-            if batch is None or n_held >= CHUNK:
-                for lang, own in held.items():
-                    for part in _parts(b"\n".join(own).translate(_PLAIN)):
-                        if rows := list(_suffixes(part, width, common, n_buckets)):
-                            buckets, lines, counts = zip(*rows)
-                            yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int64()), pa.array([lang] * len(rows)), pa.array(lines, pa.binary()), pa.array(counts, pa.binary())], ["bucket", "lang", "suffixes", "counts"])
-                held.clear()
-                n_held = 0
+                    sizes[lang] += len(text)
+            everything = batch is None or sizes.total() >= 4 * CHUNK
+            for lang in [x for x, n in sizes.items() if everything or n >= CHUNK]:
+                del sizes[lang]
+                for part in _parts(b"\n".join(held.pop(lang)).translate(_PLAIN)):
+                    if rows := list(_suffixes(part, width, common, n_buckets)):
+                        buckets, lines, counts = zip(*rows)
+                        yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int64()), pa.array([lang] * len(rows)), pa.array(lines, pa.binary()), pa.array(counts, pa.binary())], ["bucket", "lang", "suffixes", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list[tuple[bytes, bytes]]] = defaultdict(list)
-        for batch in batches:
-            for lang, *own in zip(*(batch.column(c).to_pylist() for c in ("lang", "suffixes", "counts"))):
-                held[lang].append(own)
-        for lang, own in held.items():
-            numbers, words = _numbered(b"".join(x + _END for x, _ in own) + _END * width)
-            weights = np.frombuffer(b"".join(x for _, x in own), np.int64)
-            starts = np.append(0, np.flatnonzero(numbers == 0)[: len(weights) - 1] + 1)
-            found = sorted_counts(numbers, starts, weights, width, least, np.array([w in common for w in words]))
-            phrases = [b" ".join(words[x] for x in numbers[at : at + n]).decode() for at, n, _ in found]
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * (len(found) + 1)), pa.array(["", *phrases]), pa.array([int(weights.sum()), *(n for *_, n in found)], pa.int64())], ["lang", "phrase", "n"])
+        for held in _whole_buckets(batches):
+            for lang, own in held.items():
+                numbers, words = _numbered(b"".join(x + _END for x, _ in own) + _END * width)
+                weights = np.frombuffer(b"".join(x for _, x in own), np.int64)
+                starts = np.append(0, np.flatnonzero(numbers == 0)[: len(weights) - 1] + 1)
+                found = sorted_counts(numbers, starts, weights, width, least, np.array([w in common for w in words]))
+                phrases = [b" ".join(words[x] for x in numbers[at : at + n]).decode() for at, n, _ in found]
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * (len(found) + 1)), pa.array(["", *phrases]), pa.array([int(weights.sum()), *(n for *_, n in found)], pa.int64())], ["lang", "phrase", "n"])
 
     routed = map_texts(texts, cut, "bucket long, lang string, suffixes binary, counts binary")
-    counted = routed.groupBy("bucket").applyInArrow(count, "lang string, phrase string, n long")
+    counted = map_texts(routed.repartition("bucket").sortWithinPartitions("bucket"), count, "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
 
 

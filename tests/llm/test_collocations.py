@@ -43,7 +43,7 @@ def rows():
     return [(k, t, [None, "en", "de", "x y\n"][k % 4], "p", "n") for k, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("limits", [{}, {"BUCKET": 500, "CHUNK": 2000, "SAMPLE": 1.0}])
+@pytest.mark.parametrize("limits", [{}, {"BUCKETS": 50, "SORTED": 500, "CHUNK": 2000, "SAMPLE": 1.0}])
 @pytest.mark.parametrize("width", [3, 4])
 def test_as_plain_counts(spark, rows, monkeypatch, limits, width):
     for name, value in limits.items():  # many buckets, parts and very common words
