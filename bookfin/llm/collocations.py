@@ -102,12 +102,31 @@ def _suffixes(data: bytes, width: int, common: frozenset[bytes], n_buckets: int)
         yield int(bucket[order[at]]), joined[k].as_py(), counts[at:end].tobytes()
 
 
+def _end_rare(words: np.ndarray, starts: np.ndarray, weights: np.ndarray, width: int, least: int, is_common: np.ndarray) -> None:
+    """End each suffix where its leading words get so rare that sorting them further is of no use.
+
+    Counts by hash are never too low, so no phrase is lost.
+    """
+    code, spread = np.zeros(len(starts), np.uint64), np.ones(len(starts), bool)
+    for k in range(width):
+        word = words[starts + k]
+        goes_on = word > 0
+        starts, weights, code, spread, word = (x[goes_on] for x in (starts, weights, code, spread, word))
+        code = (code + word.astype(np.uint64)) * _ODD[k]
+        spread &= is_common[word]
+        short = (code >> np.uint64(44)).astype(np.int64)
+        rare = ~spread & (np.bincount(short, weights, 1 << 20)[short] < least)
+        words[starts[rare] + k] = 0
+        starts, weights, code, spread = (x[~rare] for x in (starts, weights, code, spread))
+
+
 def sorted_counts(words: np.ndarray, starts: np.ndarray, weights: np.ndarray, width: int, least: int, is_common: np.ndarray) -> list[tuple[int, int, int]]:
     """Start, length and count of each phrase among the suffixes of ``words`` that begin at ``starts``.
 
-    ``weights`` says how often each suffix occurs. Phrases below ``least`` are left out unless
+    ``weights`` says how often each suffix occurs; suffixes don't overlap. Phrases below ``least`` are left out unless
     all their words are common, since other buckets may hold more of them.
     """
+    _end_rare(words, starts, weights, width, least, is_common)
     found, left = [], [(starts, weights, 0, True)]
     while left:
         at, weight, depth, spread = left.pop()
