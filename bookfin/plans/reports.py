@@ -10,6 +10,8 @@ joins on the key, where both sides are already partitioned by it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -279,25 +281,32 @@ def _select(bookings: DataFrame, floor, lo, hi) -> DataFrame:
     return bookings.filter(cond)
 
 
+def bookings_of_days(bookings: DataFrame, days: list[dt.date], floor: str = bk.HEADER_FLOOR) -> DataFrame:
+    """Bookings in the header's scope that were created on one of ``days``, which needn't follow each other.
+
+    The range from the first to the last day is pushed to the scan.
+    """
+    chosen = _select(bookings, floor, min(days), max(days))
+    if len(set(days)) <= (max(days) - min(days)).days:
+        chosen = chosen.filter(day_of(F.col("created_ts")).isin(sorted(set(days))))
+    return chosen
+
+
 def daily_extract(tables: Tables, lo, hi, floor: str = bk.HEADER_FLOOR, as_text: bool = True) -> DataFrame:
     """The 127-column extract of the bookings created on days ``[lo, hi]``
     (within the header's scope). Dates are exported as text."""
-    fx = FxTable(tables.fx_rates)
-    selected = materialize_selection(tables.spark, _select(tables.bookings, floor, lo, hi), fx, "daily-extract")
-    inputs = Inputs(tables, selected)
-    desc = descriptive(selected, tables, inputs)
-    money = daily_money(selected, tables, inputs, fx, with_transfer_pricing=True)
-    out = _assemble(desc, money, EXTRACT_COLUMNS)
-    if as_text:
-        out = dates_to_text(out)
-    return out
+    return extract_of(tables, _select(tables.bookings, floor, lo, hi), as_text)
 
 
 def daily_extract_for(tables: Tables, keys: DataFrame, floor: str = bk.HEADER_FLOOR, as_text: bool = True) -> DataFrame:
     """The extract rows of the given bookings (those within the header's scope)."""
+    return extract_of(tables, lines_of_bookings(tables.bookings.filter(bk.in_header_scope(floor)), keys), as_text)
+
+
+def extract_of(tables: Tables, bookings: DataFrame, as_text: bool = True) -> DataFrame:
+    """The extract rows of a selection of rows of the booking table."""
     fx = FxTable(tables.fx_rates)
-    chosen = lines_of_bookings(tables.bookings.filter(bk.in_header_scope(floor)), keys)
-    selected = materialize_selection(tables.spark, chosen, fx, "extract-rows")
+    selected = materialize_selection(tables.spark, bookings, fx, "daily-extract")
     inputs = Inputs(tables, selected)
     desc = descriptive(selected, tables, inputs)
     money = daily_money(selected, tables, inputs, fx, with_transfer_pricing=True)

@@ -1,5 +1,6 @@
 """Large and odd amounts, and runs that replace what they wrote before."""
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
@@ -9,6 +10,7 @@ from bookfin.functions.money import currency_decimals, round_to, truncated_ratio
 from bookfin.operators.extras import without_nonprofit_extras, without_nonprofit_extras_strict
 from bookfin.plans import runs
 from bookfin.runtime import if_there
+from bookfin.sources.avro import read_avro
 from bookfin.sources.files import Tables
 from bookfin.streaming.upserts import file_stream
 
@@ -74,6 +76,22 @@ def test_restating_rewrites_changed_days_only(spark, small_dir, tmp_path):
     assert runs.restate_extracts(tables, str(target)).count() == 0  # the new cutoff is known
 
 
+def test_scattered_days_take_one_extract(spark, small_dir, tmp_path, monkeypatch):
+    tables, target = Tables(spark, small_dir), str(tmp_path)
+    days = [r.d for r in tables.bookings.where("booking_id > 0 and created_ts >= '2016-10-01'").select(F.to_date("created_ts").alias("d")).distinct().orderBy("d").collect()]
+    scattered = [*days[::3][:9], dt.date(2031, 1, 1)]
+    runs.write_extract_days(tables, target, days[1:2])
+    started = []
+    extract_of = runs.reports.extract_of
+    monkeypatch.setattr(runs.reports, "extract_of", lambda *a: started.append(a) or extract_of(*a))
+    runs.write_extract_days(tables, target, scattered)
+    assert len(started) == 1
+    found = {r.business_day: r["count"] for r in read_avro(spark, target).groupBy("business_day").count().collect()}
+    wanted = tables.bookings.where("booking_id > 0").select("operative_incoming", "booking_id", F.to_date("created_ts").alias("d")).distinct().groupBy("d").count()
+    assert found == {r.d: r["count"] for r in wanted.collect() if r.d in {*scattered, days[1]}}
+    assert {p.name for p in tmp_path.iterdir() if p.is_dir()} == {f"business_day={d}" for d in [*scattered, days[1]]}
+
+
 def test_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path):
     rows = Tables(spark, small_dir).cost_lines
     rows.limit(50).repartition(3).write.parquet(str(tmp_path / "cost_lines.parquet"))
