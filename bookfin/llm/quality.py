@@ -27,6 +27,8 @@ RULES = 6
 #: The rules only call a text poor when it is far from ordinary prose, so they are taken to be wrong on no more good texts than this. Without that, a rule that no other agrees with would count as noise.
 FALSE_ALARMS = 0.001
 _MARKS = re.compile(rb"[#$%&*<>{}|\\~^=_]")
+#: Bytes within a character, and first bytes of characters of three or four bytes, as those of Chinese, Japanese and Thai.
+_CONTINUED, _WIDE = re.compile(rb"[\x80-\xbf]"), re.compile(rb"[\xe0-\xf4]")
 _UPPER, _LOWER = re.compile(rb"[A-Z]"), re.compile(rb"[a-z]")
 
 
@@ -35,20 +37,30 @@ def _vote(value: float, good: float, poor: float) -> int:
 
 
 def votes(text: bytes | None) -> list[int]:
-    """One vote of each rule; a text without words gets no votes but the last."""
+    """One vote of each rule; a text without words gets no votes but the last.
+
+    Texts in scripts without spaces are judged by their letters alone.
+    """
     words = (text or b"").split()
     if not words:
         return [0] * (RULES - 1) + [POOR]
     n, letters = len(words), len(_LOWER.findall(text)) + 1
     upper = len(_UPPER.findall(text))
     lines = [x for x in text.split(b"\n") if x.strip()]
-    return [
-        _vote(len(_MARKS.findall(text)) / n, 0.02, 0.2),  # symbols
+    n_letters = len(text) - len(_CONTINUED.findall(text))
+    found = [
         _vote(upper / (upper + letters), 0.15, 0.4),  # capitals
+        _vote(1 - len(set(lines)) / len(lines), 0.1, 0.4) if len(lines) >= 5 else 0,  # repeated lines
+    ]
+    marks = len(_MARKS.findall(text))
+    if 4 * len(_WIDE.findall(text)) >= n_letters:  # a script without spaces has no words to judge
+        return [*found, _vote(6 * marks / n_letters, 0.02, 0.2), 0, 0, 0]
+    return [
+        *found,
+        _vote(marks / n, 0.02, 0.2),  # symbols
         _vote(sum(x[-1] in b"!?#$%&*|" for x in words) / n, 0.05, 0.25),  # words that end in a mark
         _vote(sum(map(bytes.__eq__, words, words[1:])) / n, 0.05, 0.2),  # words like the one before
-        _vote(1 - len(set(lines)) / len(lines), 0.1, 0.4) if len(lines) >= 5 else 0,  # repeated lines
-        _vote(abs(len(text) / n - 7), 4, 12),  # length of words
+        _vote(abs(n_letters / n - 7), 4, 12),  # length of words
     ]
 
 
@@ -113,4 +125,5 @@ def quality_scores(docs: DataFrame) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, least: float = 0.5) -> DataFrame:
+    """Rows of ``docs`` whose text is good with a probability of ``least``; missing and empty texts go, repeated rows stay or go together."""
     return quality_scores(docs).where(F.col("quality") >= least).drop("quality")

@@ -69,7 +69,7 @@ def _spans(text: bytes, rules: tuple[Rule, ...], matchers: list[re.Pattern[bytes
                     for m in matchers[k].finditer(line):
                         if len(m[1]) >= rule.least:
                             at = before + len(line[: m.start()].decode())
-                            found.append((at, k, {"kind": rule.kind, "start": at, "end": at + m.end() - m.start()}))
+                            found.append((at, k, {"kind": rule.kind, "start": at, "end": at + len(m[0].decode())}))
         start += len(line) + 1
     return [x for *_, x in sorted(found, key=lambda x: x[:2])]
 

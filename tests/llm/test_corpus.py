@@ -17,7 +17,7 @@ from bookfin.llm.line_dedup import drop_frequent_lines
 from bookfin.llm.jobs import document_secrets
 from bookfin.llm.mixing import mixed
 from bookfin.llm.near_duplicates import near_duplicates
-from bookfin.llm.quality import quality_scores
+from bookfin.llm.quality import good_documents, quality_scores
 from bookfin.llm.secret_scan import find_secrets
 from bookfin.llm.surrogates import entities, surrogate, with_surrogates
 from bookfin.llm.token_counts import token_counts
@@ -164,6 +164,21 @@ def test_quality(spark, empty):
     assert quality_scores(empty).count() == 0
 
 
+def test_ordinary_texts_of_all_scripts_are_kept(spark):
+    letters = {"zh": [chr(k) for k in range(0x4E00, 0x4F00)], "th": [chr(k) for k in range(0x0E01, 0x0E2F)], "ru": list("абвгдежзиклмнопрстуфхцчшщыьэюя")}
+
+    def ordinary(script):  # letters of the script at random
+        gap, stop = ("", "。") if script == "zh" else (" ", " ") if script == "th" else (" ", ". ")
+        per_word = 30 if script == "th" else 6
+        return stop.join(gap.join("".join(_random.choices(letters[script], k=per_word)) for _ in range(12)) for _ in range(4))
+
+    rows = [(prose(100).capitalize() + ".", "en") for _ in range(150)] + [(ordinary(s), s) for s in letters for _ in range(25)]
+    rows += [(prose(60).upper().replace(" ", "!! "), "junk") for _ in range(20)] + [("#$%* ".join(_random.choices(letters["zh"], k=80)), "junk") for _ in range(10)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    kept = {r.lang: r["count"] for r in good_documents(docs).groupBy("lang").count().collect()}
+    assert all(kept[s] == 25 for s in letters) and kept["en"] >= 148 and kept.get("junk", 0) <= 3
+
+
 def test_toxicity_on_held_out_rows(spark, empty):
     bad = ["grumblefish", "snarkwaddle", "blatherskite"]  # insults made up for the test
     toxic = [i % 3 == 0 for i in range(600)]
@@ -235,7 +250,7 @@ def test_secrets_of_further_kinds(spark, tmp_path):
         "slack": "xoxb-12345-MADEUP-zzz",
         "google": "AIza" + "Zk_9-" * 7,
         "web_token": "eyJhbGciOi.eyJzdWIiOi.MADEUPsignatureMADEUP",
-        "url_password": "postgres://someone:made:up",
+        "url_password": "postgres://jürgen:mäde:üp",
     }
     rows = [*((k, f"é {x}{'@host/db' if kind == 'url_password' else ''} x") for k, (kind, x) in enumerate(secrets.items())), (6, "http://host:80/a@b ghp_short"), (7, "token=abcdefghijkl")]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
