@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 
 from bookfin.llm.frames import map_texts
 from bookfin.llm.letters import CAPITAL, SMALL
+from bookfin.runtime import shared_root
 
 WINDOW, LITERALS = 8, 4
 #: Share of a question's windows, or number of them, that make a leak.
 SHARE, ENOUGH = 0.5, 16
 #: Characters of question text that are broadcast together.
 BLOCK = 20_000_000
+TEXT_KEY, BROADCAST = "_text_key", 1_000_000
 UNITS = "km|cm|mm|kg|mg|ml|km/h|mph|miles?|met(?:er|re)s?|feet|inch(?:es)?|pounds?|hours?|minutes?|seconds?|days?|weeks?|years?|dollars?|euros?|percent"
 TOKEN = re.compile(rf"[$€£]?\d+(?:[.,:/]\d+)*(?:\s?(?:{UNITS})\b|\s?%)?|[{CAPITAL}][{SMALL}]+(?:[ -][{CAPITAL}][{SMALL}]+)+(?![^\W\d_])|[^\W\d_]+")
 SENTENCE_START = re.compile(r"(?:^|[.!?:]\s+|\n\s*)[^\W\d_]")
@@ -155,5 +157,14 @@ def benchmark_leaks(docs: DataFrame, questions: DataFrame, block: int = BLOCK) -
 
 
 def without_leaks(docs: DataFrame, questions: DataFrame) -> DataFrame:
-    """``docs`` without the rows in which a question was found."""
-    return docs.join(benchmark_leaks(docs, questions).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose text holds a question of ``questions`` (``item_id``, ``text``).
+
+    Texts decide, whatever their ids: copies go together, and other texts under the same or
+    no id stay. Missing and empty texts stay, as does everything if there are no questions.
+    Up to ``BROADCAST`` different texts to drop are sent to where the documents are.
+    """
+    shared_root(docs.sparkSession)
+    key = F.xxhash64("text")
+    leaks = benchmark_leaks(docs.where("text is not null").select(key.alias("doc_id"), "text"), questions).select(F.col("doc_id").alias(TEXT_KEY)).distinct().checkpoint()
+    small = leaks.limit(BROADCAST + 1).count() <= BROADCAST
+    return docs.withColumn(TEXT_KEY, key).join(F.broadcast(leaks) if small else leaks, TEXT_KEY, "left_anti").select(docs.columns)

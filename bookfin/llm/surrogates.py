@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -39,11 +40,11 @@ ENTITY = re.compile(
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))"
     r"|(?P<card>(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d))"
     r"|(?P<phone>(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}"
-    r"|(?:\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?\d{1,2}|0\d)(?:[ .-]\d{2}){4}|\+\d{8,15}|0[1-9]\d{8,9})(?!\d))"
+    r"|(?:\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?\d{1,2}|[0０]\d)(?:[ .-]\d{2}){4}|\+\d{8,15}|[0０](?![0０])\d{9,10})(?!\d))"
     rf"|(?<![\w'’])(?:(?:{_TITLE})\.? )+(?P<name>(?:(?:{NAME}|{_BIG}\.) ){{0,2}}(?:(?:{_BETWEEN}) ){{0,3}}{NAME})"
 )
 #: A line without any of these holds no entity, which is quick to tell.
-SIGNS, TITLE_SIGNS = re.compile("[0-9@]"), [x + end for x in TITLES.split("|") for end in (" ", ". ")]
+SIGNS, TITLE_SIGNS = re.compile(r"[\d@]"), [x + end for x in TITLES.split("|") for end in (" ", ". ")]
 #: Given names by gender and script. Others are permuted letter by letter.
 GIVEN = (
     ("Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Maria", "Marie", "Mary", "Nina", "Sarah", "Sofia"),
@@ -53,8 +54,10 @@ GIVEN = (
 )
 LISTED = {x for names in GIVEN for x in names}
 #: Letters that stand for each other.
-LETTERS = [x for y in ("aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóú", "äöü", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "0123456789") for x in {y, y.upper()}]
+LETTERS = [x for y in ("aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóú", "äöü", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "άέήίόύώ", "βγδζθκλμνξπρστφχψ", "0123456789") for x in {y, y.upper()}]
 CLASS = {c: x for x in LETTERS for c in x}
+#: Scripts whose letters all stand for each other.
+LARGE_SCRIPTS = ((0x4E00, 0x9FFF), (0xAC00, 0xD7A3))
 ROUNDS = 6
 #: After so many further keys, names, phone numbers and e-mail addresses also get longer: then their format has too few values.
 SAME_LENGTH = 4
@@ -83,9 +86,24 @@ def permuted(values: list[int], sizes: list[int], key: bytes, what: str) -> list
     return values
 
 
+@lru_cache(10_000)
+def letters_like(c: str) -> str:
+    """The letters that may stand for ``c``, with ``c`` itself; none for marks.
+
+    Scripts that aren't listed are told apart by the place of their letters in Unicode.
+    """
+    if c in CLASS or not c.isalpha():
+        return CLASS.get(c, "")
+    for first, last in LARGE_SCRIPTS:
+        if first <= ord(c) <= last:
+            return "".join(map(chr, range(first, last + 1)))
+    block = ord(c) & ~127
+    return "".join(x for x in map(chr, range(block, block + 128)) if unicodedata.category(x) == unicodedata.category(c) and x not in CLASS)
+
+
 def _letters(text: str, key: bytes, what: str) -> str:
-    places = [k for k, c in enumerate(text) if c in CLASS]
-    sets = [CLASS[text[k]] for k in places]
+    places = [k for k, c in enumerate(text) if letters_like(c)]
+    sets = [letters_like(text[k]) for k in places]
     found = list(text)
     for k, letters, v in zip(places, sets, permuted([x.index(text[k]) for k, x in zip(places, sets)], [len(x) for x in sets], key, what)):
         found[k] = letters[v]
@@ -96,6 +114,17 @@ def _check_digit(digits: str) -> int:
     return -sum(int(d) if k % 2 else int(d) * 2 // 10 + int(d) * 2 % 10 for k, d in enumerate(reversed(digits))) % 10
 
 
+def bare_number(value: str) -> str:
+    """The digits of a number, in whatever script they are, as 0 to 9, with a leading plus sign."""
+    return "+" * value.startswith("+") + "".join(str(unicodedata.decimal(c)) for c in value if c.isdecimal())
+
+
+def as_written(value: str, number: str) -> str:
+    """``number`` with the separators and the kind of digits of ``value``. What it is longer comes last."""
+    new = iter(number.lstrip("+"))
+    return "".join(chr(ord(c) - unicodedata.decimal(c) + int(next(new))) if c.isdecimal() else c for c in value) + "".join(new)
+
+
 def surrogate(kind: str, value: str, key: bytes) -> str:
     """The value that stands for ``value``; for names, ``value`` is the family name, with or without given names before it."""
     if kind == "email":
@@ -104,13 +133,13 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     if kind == "ip":
         return ".".join(map(str, permuted([int(x) for x in value.split(".")], [256] * 4, key, kind)))
     if kind == "card":  # the issuer's digit stays, and a valid number stays valid
-        digits = re.sub(r"\D", "", value)
+        digits = bare_number(value)
         body = digits[0] + _letters(digits[1:-1], key, kind + digits[0])
-        new = iter(body + str((int(digits[-1]) - _check_digit(digits[:-1]) + _check_digit(body)) % 10))
-        return re.sub(r"\d", lambda _: next(new), value)
-    if kind == "phone":  # so does the country
-        country = re.match(r"(?:\+\d{1,3}[ .-]?)?", value)[0]
-        return country + _letters(value[len(country) :], key, kind + country)
+        return as_written(value, body + str((int(digits[-1]) - _check_digit(digits[:-1]) + _check_digit(body)) % 10))
+    if kind == "phone":  # so does the country, of which two digits tell enough
+        number = bare_number(value)
+        country = re.match(r"\+[17]|\+\d\d|", number)[0]
+        return as_written(value, country + _letters(number[len(country) :], key, kind + country))
     *given, family = value.split(" ")
     return " ".join([*(_given(x, family, key) for x in given), _letters(family, key, "family")])
 
@@ -165,7 +194,9 @@ def _mentions(text: str, found: list[tuple[int, int, str, str]], names: list[lis
 
 def one_person(kind: str, value: str) -> str:
     """What all spellings of ``value`` have in common; for names, the family."""
-    return value.lower() if kind == "email" else value.rpartition(" ")[2] if kind == "name" else value
+    if kind in ("card", "phone"):
+        return bare_number(value)
+    return value.lower() if kind == "email" else value.rpartition(" ")[2] if kind == "name" else ".".join(str(int(x)) for x in value.split("."))
 
 
 def replaced_text(text: str, key: bytes, first: Callable[[str, str], str], others: dict[tuple[str, str], str]) -> tuple[str, int]:
@@ -176,6 +207,8 @@ def replaced_text(text: str, key: bytes, first: Callable[[str, str], str], other
         new = others.get((kind, person)) or first(kind, person)
         if kind == "email":  # the host stays as it is written
             new = new.partition("@")[0] + value[value.index("@") :]
+        if kind in ("card", "phone"):
+            new = as_written(value, new)
         if kind == "name":
             new = " ".join([*(_given(x, person, key) for x in value.split(" ")[:-1]), new])
         parts += [text[done:start], new]
@@ -187,7 +220,7 @@ def another(kind: str, value: str, key: bytes, attempt: int) -> str:
     """A further replacement for ``value``, in case those of earlier attempts are taken."""
     if attempt > SAME_LENGTH and kind in ("name", "email", "phone"):
         value, at, host = value.partition("@")
-        value = "".join(c if c in CLASS or not c.isalpha() else "e" for c in value) + (("00" if kind == "phone" else "ne") * attempt)[: attempt - SAME_LENGTH] + at + host
+        value = "".join(c if len(letters_like(c)) > 1 or not c.isalpha() else "e" for c in value) + (("00" if kind == "phone" else "ne") * attempt)[: attempt - SAME_LENGTH] + at + host
     return surrogate(kind, value, key + b"again%d" % attempt)
 
 

@@ -140,6 +140,8 @@ def test_leaks(spark, empty):
     for block in (20_000_000, 50):
         assert {(r.doc_id, r.item_id) for r in benchmark_leaks(rows, questions, block).collect()} == {(1, 7), (2, 7)}
     assert {r.doc_id for r in without_leaks(rows, questions).collect()} == {3, 4, 5, 6}
+    others = spark.createDataFrame([(None, docs[1]), (None, docs[4]), (1, docs[4]), (1, docs[1]), (1, docs[1]), (None, None)], rows.schema)
+    assert sorted((r.doc_id or 0, r.text or "") for r in without_leaks(others, questions).collect()) == [(0, ""), (0, docs[4]), (1, docs[4])]
     assert benchmark_leaks(empty, questions).count() == 0 and benchmark_leaks(rows, questions.limit(0)).count() == 0
 
 
@@ -233,6 +235,21 @@ def test_names_and_phone_numbers_in_their_usual_forms(spark):
     assert new.text.count(family) == 3 and "Herr von " in new.text and new.text.endswith("I'M SURE, for 5 M Euro.")
 
 
+def test_surrogates_in_all_scripts(spark):
+    # People and numbers made up for the test.
+    full_width = str.maketrans("0123456789", "０１２３４５６７８９")
+    texts = [
+        "４５３９ ５７８７ ６３６２ １４８6", "Call ０６ １２ ３４ ５６ ７８", "Mr. 王小明 and Herr 李 came", "Dr. Παπαδόπουλος Γεώργιος", "Dr. 佐藤 さくら", "господин Щукин",
+        "+1 555 555 0101", "+15555550101", "+1-555-555-0101", "+1 555 555 0101".translate(full_width), "______@example.org", "名前@example.org", "Mr. ᚠᚢ",
+    ]
+    found = [r.text for r in with_surrogates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), b"k").orderBy("doc_id").collect()]
+    for old, new in zip(texts, found):
+        values = [value for *_, value in entities(old)]
+        assert values and not any(x in new for value in values for x in ([value] if value[-1].isdecimal() else re.split("[ @]", value)) if x != "example.org"), (old, new)
+    assert len({"".join(str(int(c)) for c in x if c.isdecimal()) for x in found[6:10]}) == 1
+    assert all("０" <= c <= "９" for c in found[1] if c.isdecimal()) and re.search("[α-ω]{5}", found[3]) and re.search("[一-鿿]{3}", found[2])
+
+
 def test_toxicity_behind_a_long_run_without_spaces():
     insult = "grumblefishsnarkwaddleblatherskite" * 3  # made up for the test
     ordinary = [prose(40).replace(" ", "_") for _ in range(400)]
