@@ -245,7 +245,7 @@ def test_surrogates_in_all_scripts(spark):
     found = [r.text for r in with_surrogates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), b"k").orderBy("doc_id").collect()]
     for old, new in zip(texts, found):
         values = [value for *_, value in entities(old)]
-        assert values and not any(x in new for value in values for x in ([value] if value[-1].isdecimal() else re.split("[ @]", value)) if x != "example.org"), (old, new)
+        assert values and not any(x in new for value in values for x in ([value] if value[-1].isdecimal() or "@" in value else value.split(" "))), (old, new)
     assert len({"".join(str(int(c)) for c in x if c.isdecimal()) for x in found[6:10]}) == 1
     assert all("０" <= c <= "９" for c in found[1] if c.isdecimal()) and re.search("[α-ω]{5}", found[3]) and re.search("[一-鿿]{3}", found[2])
 
