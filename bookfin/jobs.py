@@ -21,6 +21,7 @@ from bookfin.operators import picks
 from bookfin.operators import extras as ex
 from bookfin.operators.dimensions import with_offices
 from bookfin.operators.fx import FxTable
+from bookfin.operators.lookups import with_single
 from bookfin.operators import tax as tx
 from bookfin.operators.tax import unique_rates, with_margin_taxes, with_pct
 from bookfin.plans import measures as ms
@@ -587,6 +588,21 @@ def approx_distinct_clients_by_market(spark: SparkSession, base_dir: str) -> Dat
     return insights.approx_distinct_clients_by_market(_tables(spark, base_dir).bookings)
 
 
+def input_coverage_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per creation day and input table, the bookings that have rows there."""
+    from bookfin.plans import coverage
+
+    return coverage.input_coverage_by_day(_tables(spark, base_dir))
+
+
+def checked_resale_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Resale status of each booking, looked up by its key; a booking with two resale codes is an error."""
+    t = _tables(spark, base_dir)
+    codes = t.bookings.select(*KEY, "resale_code").distinct()
+    rows = with_single(bk.distinct_bookings(t.bookings), codes, KEY, "resale_code")
+    return rows.select(*KEY, resale_status(F.col("resale_code"), F.col("cancelled_ts"), "daily").alias("resale_status"))
+
+
 def load_raw_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the twelve raw tables, write valid and quarantined rows to
     ``out_dir`` (a new folder under the shared root by default) and return the
@@ -610,6 +626,18 @@ def materialize_header(spark: SparkSession, base_dir: str, lo: str = "2016-10-01
     return runs.materialize_header(_tables(spark, base_dir), target or run_folder(spark, "booking-header"), lo, hi)
 
 
+def daily_extract_from_header(spark: SparkSession, base_dir: str, lo: str = "2016-10-01", hi: str = "2017-07-01", header_dir: str | None = None) -> DataFrame:
+    """The daily extract of ``[lo, hi]`` from the saved header, which is written first if none is given."""
+    from bookfin.plans import runs
+    from bookfin.runtime import run_folder
+
+    t = _tables(spark, base_dir)
+    if header_dir is None:
+        header_dir = run_folder(spark, "booking-header")
+        runs.materialize_header(t, header_dir, lo, hi)
+    return runs.extract_from_header(t, header_dir, lo, hi)
+
+
 def backfill_daily_extracts(spark: SparkSession, base_dir: str, lo: str = "2016-10-01", hi: str = "2017-07-01", target: str | None = None) -> DataFrame:
     """Write one Avro extract folder per business day of ``[lo, hi]``, resumably."""
     from bookfin.plans import runs

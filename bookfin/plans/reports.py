@@ -251,11 +251,12 @@ def daily_money(selected: DataFrame, tables: Tables, inputs: Inputs, fx: FxTable
     return money
 
 
-def _assemble(desc: DataFrame, money: DataFrame, columns: list[str]) -> DataFrame:
+def assemble(desc: DataFrame, money: DataFrame, columns: list[str], from_money: list[str] = MONEY_COLUMNS) -> DataFrame:
+    """``columns`` of the extract: those in ``from_money`` from the measures, where none is 0, the others from ``desc``."""
     joined = desc.join(money, KEY, "left")
     out = []
     for c in columns:
-        if c in MONEY_SOURCES:
+        if c in from_money:
             out.append(F.coalesce(F.col(MONEY_SOURCES[c]), F.lit(0)).cast(TOTAL).alias(c))
         else:
             out.append(F.col(c))
@@ -271,7 +272,7 @@ def booking_header(tables: Tables, floor: str = bk.HEADER_FLOOR, lo=None, hi=Non
     inputs = Inputs(tables, selected)
     desc = descriptive(selected, tables, inputs)
     money = daily_money(selected, tables, inputs, fx, with_transfer_pricing=False)
-    return _assemble(desc, money, HEADER_COLUMNS)
+    return assemble(desc, money, HEADER_COLUMNS)
 
 
 def _select(bookings: DataFrame, floor, lo, hi) -> DataFrame:
@@ -310,7 +311,7 @@ def extract_of(tables: Tables, bookings: DataFrame, as_text: bool = True) -> Dat
     inputs = Inputs(tables, selected)
     desc = descriptive(selected, tables, inputs)
     money = daily_money(selected, tables, inputs, fx, with_transfer_pricing=True)
-    out = _assemble(desc, money, EXTRACT_COLUMNS)
+    out = assemble(desc, money, EXTRACT_COLUMNS)
     return dates_to_text(out) if as_text else out
 
 
