@@ -638,6 +638,20 @@ def daily_extract_from_header(spark: SparkSession, base_dir: str, lo: str = "201
     return runs.extract_from_header(t, header_dir, lo, hi)
 
 
+def extract_from_facts_by_booking(spark: SparkSession, base_dir: str, lo: str = "2016-10-01", hi: str = "2017-07-01", prefix: str | None = None, buckets: int = 16) -> DataFrame:
+    """The daily extract over fact tables stored by booking, which are written first if ``prefix`` names none."""
+    import uuid
+
+    from bookfin.plans import reports, runs
+
+    t = _tables(spark, base_dir)
+    if prefix is None:
+        t = runs.store_by_booking(t, f"facts_{uuid.uuid4().hex[:12]}", buckets)
+    else:
+        t = runs.stored_by_booking(t, prefix)
+    return reports.daily_extract(t, lo, hi)
+
+
 def backfill_daily_extracts(spark: SparkSession, base_dir: str, lo: str = "2016-10-01", hi: str = "2017-07-01", target: str | None = None) -> DataFrame:
     """Write one Avro extract folder per business day of ``[lo, hi]``, resumably."""
     from bookfin.plans import runs

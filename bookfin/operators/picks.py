@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from bookfin import KEY
 from bookfin.functions.codes import NO_DESTINATION, dash_key
-from bookfin.operators.keyed import bounded_broadcast
+from bookfin.operators.keyed import MAX_BROADCAST_ROWS, join_on_key, row_count_at_most
+
+CONTRACT_KEY = ["operative_incoming", "contract", "service_type"]
+SPAN_DAYS = 32
 
 
 def first_by(df: DataFrame, keys: list[str], order: list[str], values: list[str], nulls_last: bool = True) -> DataFrame:
@@ -43,34 +46,41 @@ def first_hotel_destination(hotel_stays: DataFrame) -> DataFrame:
     )
 
 
-def contract_matches(other_services: DataFrame, contracts: DataFrame) -> DataFrame:
+def contract_matches(other_services: DataFrame, contracts: DataFrame, broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Other services matched to the contract period valid on their start date.
 
     A range join: equal office, contract name and service type, and
     ``valid_from <= start_date <= valid_to`` (a NULL bound never matches).
-    Contracts are a reference table, so they are broadcast after a size check
-    and the range test runs as a residual filter of a hash join.
+    Up to ``broadcast_rows`` contracts are broadcast, and the range test runs as a residual
+    filter of a hash join. More of them are cut into spans of days, see ``_join_by_span``.
     """
     c = contracts.filter(F.col("destination_name").isNotNull()).select(
-        F.col("office_id").alias("_office"),
-        F.col("contract").alias("_contract"),
-        F.col("service_type").alias("_type"),
-        "destination_code",
-        "destination_name",
-        "valid_from",
-        "valid_to",
-    )
-    c = bounded_broadcast(c)
-    cond = (
-        (F.col("operative_incoming") == F.col("_office"))
-        & (F.col("contract") == F.col("_contract"))
-        & (F.col("service_type") == F.col("_type"))
-        & (F.col("start_date") >= F.col("valid_from"))
-        & (F.col("start_date") <= F.col("valid_to"))
-    )
-    return other_services.join(c, cond, "inner").select(
-        *KEY, "contract", "service_type", "start_date", "destination_code", "destination_name"
+        F.col("office_id").cast("int").alias("operative_incoming"), "contract", "service_type",
+        "destination_code", "destination_name", "valid_from", "valid_to",
     )
+    if row_count_at_most(c, broadcast_rows):
+        joined = other_services.join(F.broadcast(c), CONTRACT_KEY)
+    else:
+        joined = _join_by_span(other_services, c)
+    valid = F.col("start_date").between(F.col("valid_from"), F.col("valid_to"))
+    return joined.filter(valid).select(*KEY, "contract", "service_type", "start_date", "destination_code", "destination_name")
+
+
+def _join_by_span(services: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Services with the contracts that hold on some day of the same span of ``SPAN_DAYS`` days.
+
+    A contract stands in each span that it touches, a service in one, so they meet once at
+    most, and a contract of many years meets only the services of a span at a time. Spans
+    without services are left out, which keeps contracts without an end short. A contract
+    with very many services in one span is spread over several tasks.
+    """
+    span = lambda day: F.floor(F.unix_date(day) / SPAN_DAYS)
+    first, last = services.agg(F.min("start_date"), F.max("start_date")).first()
+    spans = F.sequence(span(F.greatest("valid_from", F.lit(first))), span(F.least("valid_to", F.lit(last))))
+    used = contracts.filter((F.col("valid_from") <= F.col("valid_to")) & (F.col("valid_from") <= F.lit(last)) & (F.col("valid_to") >= F.lit(first)))
+    held = used.withColumn("_span", F.explode(spans))
+    started = services.filter(F.col("start_date").isNotNull()).withColumn("_span", span(F.col("start_date")))
+    return join_on_key(started, held, [*CONTRACT_KEY, "_span"], broadcast_rows=None)
 
 
 def first_contract_destination(other_services: DataFrame, contracts: DataFrame) -> DataFrame:

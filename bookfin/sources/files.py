@@ -47,6 +47,10 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def replaced(self, frames: dict[str, DataFrame]) -> Tables:
+        """The same tables, but for those in ``frames``."""
+        return Tables(self.spark, self.base_dir, self._cache | frames)
+
     def dimension(self, name: str) -> DataFrame | None:
         """An optional reference table (``offices``, ``tour_operators``, ``countries``), or None without it."""
         if name in self._cache or self.base_dir is None:
