@@ -1,19 +1,21 @@
 """Benchmark questions in documents, also with other numbers and names in them.
 
 Numbers (with their units) and names become typed placeholders, in questions and
-documents alike. Windows of eight such tokens are hashed and looked up in a table of
-all questions' windows, which is broadcast in blocks of bounded size. A question
-counts as found if enough of its windows stand in one stretch of the document, also
-with words added or left out between them, and if each value in the question stands
-for the same value throughout that stretch.
+documents alike. Windows of eight such tokens are hashed, and those of documents join
+those of questions. A bitmap of fixed size, which all tasks have, keeps back windows that
+no question can have. A question counts as found if enough of its windows stand in one
+stretch of the document, also with words added or left out between them, and if each
+value in the question stands for the same value throughout that stretch. Questions of
+four to seven tokens are found where a text has them word for word.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +27,11 @@ from bookfin.llm.frames import map_texts
 from bookfin.llm.letters import CAPITAL, SMALL
 from bookfin.runtime import shared_root
 
-WINDOW, LITERALS = 8, 4
+WINDOW, LITERALS, SHORTEST = 8, 4, 4
 #: Share of a question's windows, or number of them, that make a leak.
 SHARE, ENOUGH = 0.5, 16
-#: Characters of question text that are broadcast together.
-BLOCK = 20_000_000
+#: The bitmap has two to this power of bits.
+BITS = 26
 TEXT_KEY, BROADCAST = "_text_key", 1_000_000
 UNITS = "km|cm|mm|kg|mg|ml|km/h|mph|miles?|met(?:er|re)s?|feet|inch(?:es)?|pounds?|hours?|minutes?|seconds?|days?|weeks?|years?|dollars?|euros?|percent"
 TOKEN = re.compile(rf"[$€£]?\d+(?:[.,:/]\d+)*(?:\s?(?:{UNITS})\b|\s?%)?|[{CAPITAL}][{SMALL}]+(?:[ -][{CAPITAL}][{SMALL}]+)+(?![^\W\d_])|[^\W\d_]+")
@@ -64,46 +66,67 @@ def _is_slot(kinds: np.ndarray) -> np.ndarray:
     return (kinds == QUANTITY) | (kinds == NAME)
 
 
-class Questions:
-    """Windows of some questions, ordered by hash."""
+def _short_windows(tokens: list[str], size: int) -> np.ndarray:
+    """Hash of each run of ``size`` tokens, word for word."""
+    words = np.array([xxhash.xxh3_64_intdigest(t.lower()) for t in tokens], np.uint64)
+    n = max(0, len(words) - size + 1)
+    return sum((words[k : k + n] * _PLACES[k] for k in range(size)), np.full(n, size, np.uint64))
 
-    def __init__(self, rows: list[tuple[int, str]]):
-        codes, hashes, places = _Codes(), [], []
-        self.tokens, self.n_windows = {}, {}
-        for item, text in rows:
+
+def _values(tokens: list[str], slots: np.ndarray, place: int) -> list[str]:
+    return [tokens[k] for k in range(place, place + WINDOW) if slots[k]]
+
+
+def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows of questions, with the values that stand in them."""
+    codes = _Codes()
+    for batch in batches:
+        rows = []
+        for item, text in zip(batch.column("item_id").to_pylist(), batch.column("text").to_pylist()):
             tokens, kinds, windows = templates(text, codes)
-            slots = np.convolve(_is_slot(kinds), np.ones(WINDOW, int), "valid") if len(windows) else np.zeros(0)
-            usable = np.flatnonzero(WINDOW - slots >= LITERALS)
-            if len(usable):
-                self.tokens[item], self.n_windows[item] = (tokens, _is_slot(kinds)), len(usable)
-                hashes.append(windows[usable])
-                places += [(item, int(k)) for k in usable]
-        hashes = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.places = hashes[order], [places[k] for k in order]
-
-    def found_in(self, text: str, codes: _Codes) -> list[tuple[int, float]]:
-        """Questions in ``text``, each with the share of its windows."""
-        tokens, _, windows = templates(text, codes)
-        first = np.searchsorted(self.hashes, windows)
-        shifts: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
-        for at in np.flatnonzero(self.hashes[np.minimum(first, len(self.hashes) - 1)] == windows) if len(self.hashes) else ():
-            for k in range(first[at], len(self.hashes)):
-                if self.hashes[k] != windows[at]:
-                    break
-                item, place = self.places[k]
-                shifts[item][int(at) - place].append(place)
-        best: Counter[int] = Counter()
-        for item, own in shifts.items():
-            for places in _stretches(own):
-                if len(places) >= min(ENOUGH, SHARE * self.n_windows[item]) and self._consistent(item, places, tokens):
-                    best[item] = max(best[item], len(places))
-        return [(item, n / self.n_windows[item]) for item, n in sorted(best.items())]
-
-    def _consistent(self, item: int, places: dict[int, int], tokens: list[str]) -> bool:
-        own, slots = self.tokens[item]
-        pairs = {(own[k], tokens[k + shift]) for p, shift in places.items() for k in range(p, p + WINDOW) if slots[k]}
-        return len({a for a, _ in pairs}) == len(pairs)
+            if SHORTEST <= len(tokens) < WINDOW:
+                rows.append((int(_short_windows(tokens, len(tokens)).view(np.int64)[0]), item, 0, 1, len(tokens), []))
+            slots = _is_slot(kinds)
+            usable = np.flatnonzero(WINDOW - np.convolve(slots, np.ones(WINDOW, int), "valid") >= LITERALS) if len(windows) else ()
+            rows += [(int(windows.view(np.int64)[k]), item, int(k), len(usable), WINDOW, _values(tokens, slots, k)) for k in usable]
+        yield _batch(rows, [("window", pa.int64()), ("item_id", pa.int64()), ("place", pa.int64()), ("n_windows", pa.int64()), ("size", pa.int64()), ("asked", pa.list_(pa.string()))])
+
+
+def _batch(rows: list[tuple], columns: list[tuple[str, pa.DataType]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, (_, kind) in enumerate(columns)], [name for name, _ in columns])
+
+
+def _bitmap(asked: DataFrame) -> np.ndarray:
+    """A bit for the first ``BITS`` bits of each window, in an array of fixed size."""
+    place = F.shiftrightunsigned("window", 64 - BITS)
+    words = asked.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))).alias("bits")).toArrow()
+    found = np.zeros(1 << (BITS - 6), np.int64)
+    found[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return found.view(np.uint64)
+
+
+def _may_be_asked(windows: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    place = windows >> np.uint64(64 - BITS)
+    return np.flatnonzero(bitmap[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1))
+
+
+def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The share of a question that a text has; rows are the windows that both have, in order of text and question."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    found = []
+    for (text, item), own in groupby(rows, itemgetter(0, 1)):
+        shifts: dict[int, list[int]] = defaultdict(list)
+        values, n_windows, most = {}, 1, 0
+        for _, _, place, at, n_windows, asked, told in own:
+            shifts[at - place].append(place)
+            values[place, at - place] = list(zip(asked, told))
+        for places in _stretches(shifts):
+            pairs = {pair for x in places.items() for pair in values[x]}
+            if len(places) >= min(ENOUGH, SHARE * n_windows) and len({a for a, _ in pairs}) == len(pairs):
+                most = max(most, len(places))
+        if most:
+            found.append((text, item, most / n_windows))
+    yield _batch(found, [(TEXT_KEY, pa.int64()), ("item_id", pa.int64()), ("share", pa.float64())])
 
 
 def _stretches(shifts: dict[int, list[int]]) -> Iterator[dict[int, int]]:
@@ -129,31 +152,45 @@ def _together(shifts: dict[int, list[int]], near: list[int]) -> Iterator[dict[in
         yield {p: x for x in sorted(near, key=lambda x: -abs(x - most)) for p in shifts[x]}
 
 
-def benchmark_leaks(docs: DataFrame, questions: DataFrame, block: int = BLOCK) -> DataFrame:
+def leaked_texts(docs: DataFrame, questions: DataFrame) -> DataFrame:
+    """``item_id`` and ``share`` of the questions found in each text of ``docs``, by the text's hash."""
+    shared_root(docs.sparkSession)
+    rows = questions.where("text is not null and item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
+    asked = map_texts(rows, _asked, "window long, item_id long, place long, n_windows long, size long, asked array<string>").checkpoint()
+    sizes = [r["size"] for r in asked.select("size").distinct().collect() if r["size"] < WINDOW]
+    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(asked))
+
+    def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, bitmap = _Codes(), shared.value
+        for batch in batches:
+            rows = []
+            for key, text in zip(batch.column(TEXT_KEY).to_pylist(), batch.column("text").to_pylist()):
+                tokens, kinds, windows = templates(text, codes)
+                slots = _is_slot(kinds)
+                rows += [(key, int(windows.view(np.int64)[k]), int(k), _values(tokens, slots, k)) for k in _may_be_asked(windows, bitmap)]
+                for size in sizes:
+                    windows = _short_windows(tokens, size)
+                    rows += [(key, int(windows.view(np.int64)[k]), int(k), []) for k in _may_be_asked(windows, bitmap)]
+            yield _batch(rows, [(TEXT_KEY, pa.int64()), ("window", pa.int64()), ("at", pa.int64()), ("told", pa.list_(pa.string()))])
+
+    texts = docs.where("text <> ''").select(F.xxhash64("text").alias(TEXT_KEY), "text")
+    held = map_texts(texts, told, f"{TEXT_KEY} long, window long, at long, told array<string>")
+    # Copies of a text have the same windows; one of each is enough.
+    met = held.dropDuplicates([TEXT_KEY, "at", "window"]).join(asked.drop("size"), "window").select(TEXT_KEY, "item_id", "place", "at", "n_windows", "asked", "told")
+    return map_texts(met.repartition(TEXT_KEY, "item_id").sortWithinPartitions(TEXT_KEY, "item_id"), _found, f"{TEXT_KEY} long, item_id long, share double")
+
+
+def benchmark_leaks(docs: DataFrame, questions: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``share`` of each question (``item_id``, ``text``) found in a text of ``docs``.
 
     ``share`` is the part of the question's windows that the document holds. Questions
-    under eight tokens, or of hardly more than numbers and names, can't be told from
-    chance and are never found, nor are missing and empty texts. Repeated rows are
+    under four tokens, and longer ones of hardly more than numbers and names, can't be told
+    from chance and are never found, nor are missing and empty texts. Repeated rows are
     reported once each. Empty tables give no rows; other columns are ignored.
     """
-    asked = questions.where("text is not null and item_id is not null").select("item_id", "text", F.length("text").alias("size"))
-    n_blocks = 1 + (asked.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0] // block)
-    context = docs.sparkSession.sparkContext
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    found = []
-    for k in range(n_blocks):
-        some = asked.where(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == k).orderBy("item_id").collect()
-        shared = context.broadcast(Questions([(r.item_id, r.text) for r in some]))
-
-        def each(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            codes = _Codes()
-            for batch in batches:
-                rows = [(k, *x) for k, text in enumerate(batch.column("text").to_pylist()) if text for x in shared.value.found_in(text, codes)]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array([r[0] for r in rows], pa.int64())), pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.float64())], ["doc_id", "item_id", "share"])
-
-        found.append(map_texts(docs.select("doc_id", "text"), each, f"doc_id {id_type}, item_id long, share double"))
-    return reduce(DataFrame.union, found)
+    leaks = leaked_texts(docs, questions).checkpoint()
+    small = leaks.limit(BROADCAST + 1).count() <= BROADCAST
+    return docs.select("doc_id", F.xxhash64("text").alias(TEXT_KEY)).join(F.broadcast(leaks) if small else leaks, TEXT_KEY).select("doc_id", "item_id", "share")
 
 
 def without_leaks(docs: DataFrame, questions: DataFrame) -> DataFrame:
@@ -163,8 +200,6 @@ def without_leaks(docs: DataFrame, questions: DataFrame) -> DataFrame:
     no id stay. Missing and empty texts stay, as does everything if there are no questions.
     Up to ``BROADCAST`` different texts to drop are sent to where the documents are.
     """
-    shared_root(docs.sparkSession)
-    key = F.xxhash64("text")
-    leaks = benchmark_leaks(docs.where("text is not null").select(key.alias("doc_id"), "text"), questions).select(F.col("doc_id").alias(TEXT_KEY)).distinct().checkpoint()
+    leaks = leaked_texts(docs, questions).select(TEXT_KEY).distinct().checkpoint()
     small = leaks.limit(BROADCAST + 1).count() <= BROADCAST
-    return docs.withColumn(TEXT_KEY, key).join(F.broadcast(leaks) if small else leaks, TEXT_KEY, "left_anti").select(docs.columns)
+    return docs.withColumn(TEXT_KEY, F.xxhash64("text")).join(F.broadcast(leaks) if small else leaks, TEXT_KEY, "left_anti").select(docs.columns)

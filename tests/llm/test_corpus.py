@@ -137,14 +137,20 @@ def test_leaks(spark, empty):
     docs = {1: f"some words. {question}. more", 2: question.replace("12", "31").replace("80 km", "95 km"), 3: question.replace("12", "31", 1), 4: prose(300), 5: None, 6: ""}
     rows = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
     questions = spark.createDataFrame([(7, question), (8, "too short"), (9, None), (10, prose(40))], "item_id long, text string")
-    for block in (20_000_000, 50):
-        assert {(r.doc_id, r.item_id) for r in benchmark_leaks(rows, questions, block).collect()} == {(1, 7), (2, 7)}
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(rows, questions).collect()} == {(1, 7), (2, 7)}
     assert {r.doc_id for r in without_leaks(rows, questions).collect()} == {3, 4, 5, 6}
     others = spark.createDataFrame([(None, docs[1]), (None, docs[4]), (1, docs[4]), (1, docs[1]), (1, docs[1]), (None, None)], rows.schema)
     assert sorted((r.doc_id or 0, r.text or "") for r in without_leaks(others, questions).collect()) == [(0, ""), (0, docs[4]), (1, docs[4])]
     assert benchmark_leaks(empty, questions).count() == 0 and benchmark_leaks(rows, questions.limit(0)).count() == 0
 
 
+def test_short_questions_are_found_word_for_word(spark):
+    questions = {1: "Who wrote Hamlet first?", 2: "What is 7 plus 12?", 3: "Name the largest moon of Saturn", 4: "Why so?"}
+    docs = {10: "Quiz: who wrote Hamlet first? " + prose(30), 11: "what is 7 plus 12", 12: "what is 8 plus 12", 13: "name the largest moon of Jupiter", 14: f"{prose(9)}. Name the largest moon of Saturn", 15: "Why so?"}
+    found = benchmark_leaks(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), spark.createDataFrame(list(questions.items()), "item_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(10, 1, 1.0), (11, 2, 1.0), (14, 3, 1.0)}
+
+
 def test_leaks_with_words_added_or_names_of_other_length(spark):
     question = "a courier leaves the harbour of Paris at noon with 12 parcels and rides along the river until the road turns north towards the old mill of her aunt"
     docs = {
