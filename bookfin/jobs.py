@@ -19,6 +19,7 @@ from bookfin.operators import bookings as bk
 from bookfin.operators import lines as ln
 from bookfin.operators import picks
 from bookfin.operators import extras as ex
+from bookfin.operators.asof import converted
 from bookfin.operators.dimensions import with_offices
 from bookfin.operators.fx import FxTable
 from bookfin.operators.lookups import with_single
@@ -199,6 +200,14 @@ def cost_lines_in_eur(spark: SparkSession, base_dir: str) -> DataFrame:
     return lines.select(*KEY, "currency", "start_date", "price", F.col("price_eur").cast("decimal(18,5)").alias("price_eur"))
 
 
+def cost_lines_in_eur_merged(spark: SparkSession, base_dir: str) -> DataFrame:
+    """As ``cost_lines_in_eur``, for rate tables that are too large to broadcast."""
+    t = _tables(spark, base_dir)
+    lines = t.cost_lines.select(*KEY, "currency", "start_date", "price")
+    lines = converted(lines, t.fx_rates, F.col("price"), F.col("currency"), F.lit("EUR"), F.col("start_date"), "price_eur")
+    return lines.select(*KEY, "currency", "start_date", "price", F.col("price_eur").cast("decimal(18,5)").alias("price_eur"))
+
+
 def cost_line_currency_rounding(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each cost line's unit price rounded to its currency's decimals."""
     t = _tables(spark, base_dir)

@@ -21,6 +21,7 @@ CASES = {
     "fx_snapshot_dates": (jobs.fx_snapshot_dates, fx.FX_SNAPSHOT_DATES_SQL),
     "booking_eur_unit_rate": (jobs.booking_eur_unit_rate, fx.BOOKING_EUR_UNIT_RATE_SQL),
     "cost_lines_in_eur": (jobs.cost_lines_in_eur, fx.COST_LINES_IN_EUR_SQL),
+    "cost_lines_in_eur_merged": (jobs.cost_lines_in_eur_merged, fx.COST_LINES_IN_EUR_SQL),
     "line_included_tax": (jobs.line_included_tax, tax.LINE_INCLUDED_TAX_SQL),
     "margin_line_tax_rates": (jobs.margin_line_tax_rates, tax.MARGIN_LINE_TAX_RATES_SQL),
     "sales_margin_tax_lines": (jobs.sales_margin_tax_lines, tax.SALES_MARGIN_TAX_LINES_SQL),
@@ -47,7 +48,7 @@ def test_job_matches_sql(spark, small_dir, name):
     assert ok, diff
 
 
-@pytest.mark.parametrize("name", ["ttv", "booking_cost", "first_application", "margins_without_nonprofit_extras_strict", "cost_lines_in_eur"])
+@pytest.mark.parametrize("name", ["ttv", "booking_cost", "first_application", "margins_without_nonprofit_extras_strict", "cost_lines_in_eur", "cost_lines_in_eur_merged"])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     ok, diff = compare(job(spark, odd_dir), odd_dir, sql)

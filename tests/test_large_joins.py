@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bookfin.operators import picks
+from bookfin.operators.asof import with_latest
 from bookfin.plans import reports, runs
 from bookfin.sources.files import Tables
 
@@ -38,6 +39,15 @@ def test_a_contract_with_most_services(spark):
     assert picks.contract_matches(s.limit(0), c, broadcast_rows=0).count() == 0
 
 
+def test_latest_day_before_each_row(spark):
+    day = lambda k: dt.date(2017, 1, 1) + dt.timedelta(k)
+    r = random.Random(7)
+    known = [day(k) for k in (3, 3, 40, 41, 300)]
+    rows = [(k, day(r.randrange(-20, 700)) if k % 9 else None) for k in range(500)]
+    found = with_latest(spark.createDataFrame(rows, "id long, at date"), spark.createDataFrame([(d,) for d in [*known, None]], "d date"), "d", F.col("at"), "latest", span_days=10, tasks=3)
+    assert {tuple(x) for x in found.collect()} == {(k, at, max((d for d in known if at and d <= at), default=None)) for k, at in rows}
+
+
 @pytest.fixture
 def without_replanning(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
