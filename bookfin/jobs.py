@@ -26,7 +26,7 @@ from bookfin.operators.lookups import with_single
 from bookfin.operators import tax as tx
 from bookfin.operators.tax import unique_rates, with_margin_taxes, with_pct
 from bookfin.plans import measures as ms
-from bookfin.plans import statements
+from bookfin.plans import offices, statements
 from bookfin.plans import transfer_pricing as tp
 from bookfin.schemas import TAX_KEY
 from bookfin.sources.files import Tables
@@ -585,6 +585,31 @@ def bookings_without_eur_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return statements.bookings_without_eur_rate(t.bookings, t.revenue_lines, t.fx_rates)
 
 
+def booking_journal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every sale line, cost line and agent commission in one list."""
+    return offices.booking_journal(_tables(spark, base_dir))
+
+
+def office_profit_and_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly result by operating office, company and overall."""
+    return offices.office_profit_and_loss(_tables(spark, base_dir))
+
+
+def intercompany_settlement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What companies owe each other for bookings that one operates and another invoices."""
+    return offices.intercompany_settlement(_tables(spark, base_dir))
+
+
+def travel_file_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One statement per travel file, the bookings of one trip."""
+    return offices.travel_file_statement(_tables(spark, base_dir))
+
+
+def cancellation_provision(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Value of each creation month that is expected to be cancelled later."""
+    return offices.cancellation_provision(_tables(spark, base_dir))
+
+
 def approx_margin_quantiles_by_service(spark: SparkSession, base_dir: str) -> DataFrame:
     from bookfin.plans import insights
 

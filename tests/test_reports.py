@@ -1,4 +1,4 @@
-"""The three reports over bookings worked out by hand.
+"""Reports and statements over bookings worked out by hand.
 
 All prices hold 10 % tax and are charged twice, so a price of 110 is worth 220 with 20 of tax.
 One dollar is half a euro.
@@ -9,8 +9,8 @@ from decimal import Decimal
 
 import pytest
 
-from bookfin.plans import reports
-from bookfin.schemas import TABLES
+from bookfin.plans import offices, reports
+from bookfin.schemas import DIMENSIONS, TABLES
 from bookfin.sources.files import Tables
 
 DAY = dt.date(2016, 11, 1)
@@ -28,6 +28,7 @@ SALES = [
     ("A", 1000, "G", {"reversal": "S"}),
     ("A", 1000, "G", {"billable": "N"}),
     ("A", 110, "G", {"booking_id": 2}),
+    ("A", 7, "G", {"booking_id": 99}),  # no such booking
 ]
 COSTS = [
     ("H", 110, "G", {"currency": "USD"}),
@@ -36,6 +37,7 @@ COSTS = [
     ("DR", 5, None, {}),  # add-on to the transfer-pricing taxes
     ("DR", 500, None, {"extra_no": 1}),  # belongs to a nonprofit extra
     ("H", 11, "G", {"booking_id": 2}),
+    ("H", 7, "G", {"booking_id": 99}),
 ]
 MARGIN = KEY | TAX | {"booking_id": 1, "service": "hotel", "sale_regime": "E", "cost_regime": "E", "sale": 999, "cost": 999, "channel_margin": 110, "cost_margin": 55}
 MARGINS = [MARGIN, MARGIN | {"sale_regime": "G", "cost_regime": "G", "sale": 220, "cost": 110, "cost_margin": 11}, MARGIN | {"service": "extra", "extra_no": 1}]
@@ -54,10 +56,16 @@ SECOND = {"ttv": (220, 110), "tax_ttv": (20, 10), "cost": (44, 22), "tax_cost":
 
 @pytest.fixture(scope="module")
 def tables(spark):
-    booking = KEY | {"created_ts": dt.datetime(2016, 11, 1, 9), "modified_ts": dt.datetime(2016, 11, 2), "currency": "EUR", "partner_currency": "USD", "client_id": 7, "interface": "WEB", "holder": " A;B "}
+    nights = lambda first, last: {"service_from": dt.datetime(2016, 11, first), "service_to": dt.datetime(2016, 11, last)}
+    booking = KEY | {"booking_file_incoming": 12, "booking_file_number": 5} | {"created_ts": dt.datetime(2016, 11, 1, 9), "modified_ts": dt.datetime(2016, 11, 2), "currency": "EUR", "partner_currency": "USD", "client_id": 7, "interface": "WEB", "holder": " A;B "}
     lines = lambda rows: [LINE | {"record_type": code, "price": price, "regime": regime} | other for code, price, regime, other in rows]
     rows = {
-        "bookings": [booking | {"booking_id": 1}, booking | {"booking_id": 1}, booking | {"booking_id": 2, "currency": "USD"}, booking | {"booking_id": 3}, booking | {"booking_id": -4}],
+        "bookings": [
+            *[booking | nights(1, 4) | {"booking_id": 1, "invoicing_office_id": 13}] * 2,
+            booking | nights(6, 8) | {"booking_id": 2, "currency": "USD", "invoicing_office_id": 12},
+            booking | nights(1, 30) | {"booking_id": 3, "cancelled_ts": dt.datetime(2016, 11, 3)},
+            booking | {"booking_id": -4},
+        ],
         "revenue_lines": lines(SALES), "cost_lines": lines(COSTS), "service_margins": MARGINS,
         "gsa_commissions": [KEY | {"booking_id": 1, "amount": 40, "tax": 4}],
         "extra_vouchers": [KEY | {"booking_id": 1, "extra_no": 1, "interface": "WEB", "campaign_interface": "WEB", "profitable": "N"}],
@@ -72,7 +80,8 @@ def tables(spark):
         whole = [tuple(_typed(row.get(f.name), f.dataType.typeName()) for f in schema) for row in rows.get(name, [])]
         return spark.createDataFrame(whole, schema)
 
-    return Tables(spark, frames={name: frame(name) for name in TABLES})
+    companies = spark.createDataFrame([(12, "North", None, None), (13, "South", None, None)], DIMENSIONS["offices"])
+    return Tables(spark, frames={name: frame(name) for name in TABLES} | {"offices": companies})
 
 
 def _typed(value, kind):
@@ -118,3 +127,46 @@ def test_daily_reports(tables, report):
     assert (one["interface_id"], one["holder"], one["destination_code"], found[3]["destination_code"]) == ("12-1", found[2]["holder"], "D2-Sea", "NO_DESTINATION_CODE")
     assert (one["application"], one["number_active_acc_serv"], str(one["first_booking_ts"])[:16]) == ("app7", 3, "2016-11-01 07:00")
     assert len(one) == (127 if report == "extract" else 121)
+
+
+def rows_of(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_journal(tables):
+    found = rows_of(offices.booking_journal(tables).select("source", "booking_id", "record_type", "currency", "amount", "amount_eur"))
+    assert len(found) == len(SALES) + len(COSTS) + 1
+    for row in [
+        ("sale", 2, "A", "USD", 220, 110), ("sale", 99, "A", None, 14, None), ("cost", 99, "H", "EUR", 14, 14),
+        ("cost", 1, "H", "USD", 220, 110), ("gsa", 1, None, "USD", 40, 20), ("sale", 1, "O", "EUR", 22, 22),
+    ]:
+        assert row in found
+
+
+def test_profit_and_loss(tables):
+    figures = (3, 440, 66, 66, 990, 20, 440 - 66 - 66 - 990 - 20, 34, 10, 12, 10)
+    month = dt.date(2016, 11, 1)
+    assert rows_of(offices.office_profit_and_loss(tables)) == [("all", month, None, None, *figures), ("company", month, "North", None, *figures), ("office", month, "North", 12, *figures)]
+
+
+def test_settlement_between_companies(tables):
+    month = dt.date(2016, 11, 1)
+    assert rows_of(offices.intercompany_settlement(tables)) == [
+        ("South", "North", month, "EUR", 1, 2218, 2108, 330, 121, 20, 16, 36),
+        (None, "North", month, "EUR", 1, 0, 0, 0, 0, 0, 0, 0),
+    ]
+
+
+def test_travel_file(tables):
+    # Nights from the 1st to the 8th, of which those of the 4th and 5th are open.
+    assert rows_of(offices.travel_file_statement(tables)) == [(12, 5, 3, 1, 1, 440, 990, dt.date(2016, 11, 1), dt.date(2016, 11, 8), 2)]
+
+
+def test_cancellation_provision(spark, tables, monkeypatch):
+    january, february, march = (dt.date(2017, k, 1) for k in (1, 2, 3))
+    grown = [(january, 0, 100, 10), (january, 1, 100, 20), (january, 2, 100, 40), (february, 0, 300, 30), (february, 1, 300, 90), (march, 0, 50, 5)]
+    months = spark.createDataFrame([(m, a, Decimal(t), Decimal(c)) for m, a, t, c in grown], "creation_month date, age int, ttv_eur decimal(38,6), cancelled_ttv_eur decimal(38,6)")
+    monkeypatch.setattr(offices.statements, "cancellation_development", lambda *_: months)
+    found = [(*r[:4], round(r[4], 9), round(r[5], 9)) for r in rows_of(offices.cancellation_provision(tables))]
+    # Rates by age: 45 / 450, 70 / 400 and 20 / 100.
+    assert found == [(january, 2, 100, 40, 0, 0), (february, 1, 300, 90, 0.2, 60), (march, 0, 50, 5, 0.375, 18.75)]
