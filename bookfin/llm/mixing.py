@@ -9,6 +9,7 @@ kept for each document but its shares and its length.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,13 @@ from bookfin.runtime import shared_root
 #: Labelled rows that the classifier is fitted on.
 FITTED_ROWS = 6000
 STEPS, CLOSE = 30, 1e-4
+#: First bytes of characters of three or four bytes.
+_WIDE = re.compile(rb"[\xe0-\xf4]")
+
+
+def words_in(text: bytes | None) -> float:
+    """Words of a text; two characters of scripts without spaces, such as Chinese or Thai, count as one."""
+    return len((text or b"").split()) + len(_WIDE.findall(text or b"")) / 2
 
 
 def fit_domains(labelled: DataFrame, domain: str, domains: list[str]) -> LinearText:
@@ -83,7 +91,7 @@ def mixed(docs: DataFrame, targets: dict[str, float], domain: str = "lang", labe
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").cast(pa.large_binary()).to_pylist()
-            yield pa.RecordBatch.from_arrays([pa.array([float(len((x or b"").split())) for x in texts], pa.float64()), pa.array(model.value.shares(texts).tolist(), pa.list_(pa.float64()))], ["tokens", "shares"])
+            yield pa.RecordBatch.from_arrays([pa.array([words_in(x) for x in texts], pa.float64()), pa.array(model.value.shares(texts).tolist(), pa.list_(pa.float64()))], ["tokens", "shares"])
 
     measured = map_texts(docs.select("text"), measure, "tokens double, shares array<double>").checkpoint()
     steps: list[np.ndarray] = []

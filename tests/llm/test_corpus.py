@@ -15,7 +15,7 @@ from bookfin.llm.decontamination import benchmark_leaks, without_leaks
 from bookfin.llm.exact_dedup import exact_duplicates
 from bookfin.llm.line_dedup import drop_frequent_lines
 from bookfin.llm.jobs import document_secrets
-from bookfin.llm.mixing import mixed
+from bookfin.llm.mixing import mixed, words_in
 from bookfin.llm.near_duplicates import near_duplicates
 from bookfin.llm.quality import good_documents, quality_scores
 from bookfin.llm.secret_scan import find_secrets
@@ -198,6 +198,10 @@ def test_toxicity_on_held_out_rows(spark, empty):
     assert toxicity_scores(empty, labels).count() == 0 and toxicity_scores(docs, labels.limit(0)).count() == 602
 
 
+def test_words_of_scripts_without_spaces():
+    assert (words_in(None), words_in(b" two words "), words_in("两个汉字".encode())) == (0, 2, 3)
+
+
 def test_mix_meets_targets(spark, empty):
     alphabets = {"en": "abcdefg", "de": "hijklmn"}
     rows = [(i, lang, " ".join("".join(_random.choices(alphabets[lang], k=5)) for _ in range(50))) for i, lang in enumerate(["en"] * 150 + ["de"] * 50)]
