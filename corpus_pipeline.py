@@ -19,7 +19,10 @@ from bookfin.runtime import run_folder, shared_root
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents of poor quality."""
+    """Drop documents of poor quality, and those whose text is missing or empty.
+
+    Repeated rows stay or go together, whatever their ids. An empty table stays empty.
+    """
     return good_documents(docs)
 
 
@@ -53,12 +56,20 @@ def keep_one_of_each_family(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that hold a question of the benchmark."""
+    """Drop documents that hold a question of the benchmark.
+
+    Texts decide: copies go together, and other texts under the same or no id stay, as do
+    missing and empty ones. Without questions, or documents, nothing changes.
+    """
     return without_leaks(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Say how often to use each document for the wanted mix of languages."""
+    """Say how often to use each document for the wanted mix of languages.
+
+    All documents stay. Missing and empty texts weigh nothing, repeated rows get equal
+    rates, and an empty table stays empty.
+    """
     return mixed(docs, LANGUAGE_MIX)
 
 
