@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bookfin.llm import exact_dedup
+from bookfin.llm import near_duplicates as near
 from bookfin.llm.automaton import Automaton
 from bookfin.llm.decontamination import benchmark_leaks, without_leaks
 from bookfin.llm.exact_dedup import exact_duplicates
@@ -101,6 +102,25 @@ def test_near_duplicates(docs, texts, empty, block):
     assert near_duplicates(empty).count() == 0
 
 
+def test_texts_under_one_id_are_one_document(spark):
+    first, second, other = prose(60), prose(60), prose(60)
+    rows = [(5, first), (5, second), (6, second + " x"), (7, "y " + first), (3, second), (8, other), (None, other), (None, "alone"), (9, None)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 100)
+    assert sorted(((r.doc_id or 0, r.component_id or 0) for r in found.collect())) == [(0, 0), (0, 8), (3, 3), (5, 3), (5, 3), (6, 3), (7, 3), (8, 8), (9, 9)]
+
+
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    template = prose(120)
+    pages = [f"{template} {prose(140)}" for _ in range(2_000)]
+    pages += [pages[7] + " x", pages[8] + " y"]
+    dealt = []
+    links = near._links
+    monkeypatch.setattr(near, "_links", lambda texts, places: dealt.append(places.groupBy("cell").count().agg({"count": "max"}).first()[0]) or links(texts, places))
+    found = near_duplicates(spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string"), 20_000)
+    assert [tuple(r) for r in found.where("doc_id <> component_id").select("doc_id", "component_id").orderBy("doc_id").collect()] == [(2_000, 7), (2_001, 8)]
+    assert max(dealt) < 100
+
+
 def test_secrets(spark, empty):
     # Made-up credentials.
     rows = ["é password = 'abcdefghijkl' x", "token=short", "AKIAABCDEFGHIJKLMN" * 2, "deadbeefdeadbeef0\nAPI-key", "secret:token=0123456789abcdef01", None, ""]
