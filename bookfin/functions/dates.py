@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def parse_day(day: str | dt.date) -> dt.date:
+    """A day given as a date, a timestamp or a text (``2016-10-31`` or ``31/10/2016``)."""
+    if isinstance(day, dt.datetime):
+        return day.date()
+    if isinstance(day, dt.date):
+        return day
+    return dt.datetime.strptime(day, "%d/%m/%Y" if "/" in day else "%Y-%m-%d").date()
+
+
 def day_of(ts: Column) -> Column:
     """Calendar date of a timestamp (time of day dropped)."""
     return F.to_date(ts)
@@ -16,11 +27,6 @@ def month_of(ts: Column) -> Column:
     return F.trunc(F.to_date(ts), "month")
 
 
-def parse_day(text: Column, fmt: str = "yyyy-MM-dd") -> Column:
-    """Parse a day written as ISO (``yyyy-MM-dd``) or ``dd/MM/yyyy``."""
-    return F.to_date(text, fmt)
-
-
 def format_or_blank(ts: Column, fmt: str) -> Column:
     """Text of a date or timestamp in ``fmt``; ``''`` when it is missing."""
     return F.coalesce(F.date_format(ts, fmt), F.lit(""))
@@ -37,8 +43,3 @@ def timestamp_text_or_blank(ts: Column) -> Column:
 def status_date(created: Column, modified: Column, cancelled: Column) -> Column:
     """Date of the latest of creation, modification and cancellation (NULLs ignored)."""
     return F.to_date(F.greatest(created, modified, cancelled))
-
-
-def day_span(start: Column, end: Column) -> Column:
-    """Calendar days from start to end, time of day ignored."""
-    return F.datediff(end, start)

@@ -8,26 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookfin import KEY
-from bookfin.functions.dates import day_of
+from bookfin.functions.dates import day_of, parse_day
 
 HEADER_FLOOR = "2016-10-01"
 
 
-def _as_date(day) -> dt.date:
-    if isinstance(day, dt.datetime):
-        return day.date()
-    if isinstance(day, dt.date):
-        return day
-    return dt.date.fromisoformat(str(day))
-
-
 def day_start(day) -> Column:
     """Midnight of ``day`` as a ``timestamp_ntz`` literal (comparable at the scan)."""
-    return F.lit(_as_date(day).isoformat() + " 00:00:00").cast("timestamp_ntz")
+    return F.lit(parse_day(day).isoformat() + " 00:00:00").cast("timestamp_ntz")
 
 
 def next_day_start(day) -> Column:
-    return day_start(_as_date(day) + dt.timedelta(days=1))
+    return day_start(parse_day(day) + dt.timedelta(days=1))
 
 
 def on_day(ts: Column, day) -> Column:

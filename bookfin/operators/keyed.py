@@ -33,12 +33,18 @@ MAX_KEYED_BROADCAST_ROWS = 1_000_000
 _COUNT_MEMO: dict = {}
 
 
+def _identity(df: DataFrame) -> tuple[int, str]:
+    """The plan of ``df`` and its estimated bytes, which change as soon as its files do."""
+    return df.semanticHash(), str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (reads at most one more).
 
-    Memoized per plan, so repeated checks of the same DataFrame cost one job.
+    Memoized per plan and size of its input, so repeated checks of the same rows cost
+    one job, and a table that has grown is counted anew.
     """
-    memo_key = (df.semanticHash(), max_rows)
+    memo_key = (*_identity(df), max_rows)
     if memo_key not in _COUNT_MEMO:
         _COUNT_MEMO[memo_key] = df.limit(max_rows + 1).count() <= max_rows
     return _COUNT_MEMO[memo_key]
@@ -66,9 +72,9 @@ def find_hot_keys(
     roughly 2,000 facts or more). At most ``max_keys`` of the hottest keys are
     returned, so the list stays small; any other key still joins exactly, only
     without salting. The sample chooses the join strategy and never drops a
-    fact. Results are memoized per plan.
+    fact. Results are memoized per plan and size of its input.
     """
-    memo_key = (facts.semanticHash(), tuple(keys), fraction, min_hits, max_keys, seed)
+    memo_key = (*_identity(facts), tuple(keys), fraction, min_hits, max_keys, seed)
     if memo_key in _HOT_KEY_MEMO:
         return _HOT_KEY_MEMO[memo_key]
     rows = (
@@ -108,7 +114,7 @@ def join_on_key(
 
     ``how`` is ``inner`` or ``left`` (facts kept). The keyed side is broadcast
     when its checked row count is within ``broadcast_rows`` (a bounded count,
-    memoized per plan; cheap when the keyed side is a written table). Beyond
+    memoized; cheap when the keyed side is a written table). Beyond
     that, or with ``None``, the join shuffles with hot keys salted.
     """
     if broadcast_rows is not None and row_count_at_most(keyed, broadcast_rows):
