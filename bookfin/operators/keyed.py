@@ -35,7 +35,7 @@ _COUNT_MEMO: dict = {}
 
 def _identity(df: DataFrame) -> tuple[int, str]:
     """The plan of ``df`` and its estimated bytes, which change as soon as its files do."""
-    return df.semanticHash(), str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return df.semanticHash(), str(df._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
