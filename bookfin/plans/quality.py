@@ -32,11 +32,20 @@ def _null_key(name: str):
     return F.lit(False)
 
 
+def _known_bookings(tables: Tables) -> DataFrame:
+    """The distinct booking keys, marked ``_known``.
+
+    There are as many as bookings, so they are always merged with the rows and never
+    broadcast: a broadcast for each table would send all of them through the driver.
+    """
+    return tables.bookings.select(*KEY).distinct().withColumn("_known", F.lit(True)).hint("merge")
+
+
 def _flagged(name: str, df: DataFrame, booking_keys: DataFrame) -> DataFrame:
     """Distinct rows with multiplicity ``_n`` and flags ``_orphan``, ``_null_key``."""
     grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     if name in KEYED_TABLES and name != "bookings":
-        grouped = grouped.join(booking_keys.withColumn("_known", F.lit(True)), KEY, "left")
+        grouped = grouped.join(booking_keys, KEY, "left")
         orphan = F.col("_known").isNull()
     else:
         grouped = grouped.withColumn("_known", F.lit(True))
@@ -47,7 +56,7 @@ def _flagged(name: str, df: DataFrame, booking_keys: DataFrame) -> DataFrame:
 def validation_report(tables: Tables, names=None) -> DataFrame:
     """One row per table: rows read, exact copies, orphan rows, NULL-key rows."""
     names = list(names or TABLES)
-    booking_keys = tables.bookings.select(*KEY).distinct()
+    booking_keys = _known_bookings(tables)
     parts = []
     for name in names:
         f = _flagged(name, tables[name], booking_keys)
@@ -74,13 +83,13 @@ def write_validated(tables: Tables, out_dir: str, names=None) -> dict:
     name. Booking copies collapse to one row; other repeated rows are real
     (identical lines each count) and are kept. Returns the valid paths."""
     names = list(names or TABLES)
-    booking_keys = tables.bookings.select(*KEY).distinct()
+    booking_keys = _known_bookings(tables)
     valid_paths = {}
     for name in names:
         df = tables[name]
         bad = _null_key(name)
         if name in KEYED_TABLES and name != "bookings":
-            marked = df.join(booking_keys.withColumn("_known", F.lit(True)), KEY, "left")
+            marked = df.join(booking_keys, KEY, "left")
             bad = bad | F.col("_known").isNull()
             marked = marked.select(*df.columns, bad.alias("_bad"))
         else:
