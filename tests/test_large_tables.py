@@ -43,3 +43,11 @@ def test_a_streamed_batch_is_released_before_its_extract(spark, small_dir, tmp_p
     for name in extract.BOOKING_TABLES:
         arrived = arrived.union(tables[name].select(*KEY))
     assert seen == [set()] and rows.count() == arrived.distinct().count()
+
+
+def test_lines_are_summed_once_for_all_fees(spark, small_dir, whole_plans):
+    tables = Tables(spark, small_dir)
+    fx = FxTable(tables.fx_rates)
+    totals = measures.cost_totals(tables.cost_lines, bk.booking_context(tables.bookings), unique_rates(tables.tax_rates), fx)
+    # Ten sums by record code, and six of these by booking; not four for each of eleven fees.
+    assert plan(totals).count("partial_sum(") == 16
