@@ -51,3 +51,12 @@ def test_lines_are_summed_once_for_all_fees(spark, small_dir, whole_plans):
     totals = measures.cost_totals(tables.cost_lines, bk.booking_context(tables.bookings), unique_rates(tables.tax_rates), fx)
     # Ten sums by record code, and six of these by booking; not four for each of eleven fees.
     assert plan(totals).count("partial_sum(") == 16
+
+
+def test_measures_pass_joins_as_structs(spark):
+    rows = spark.createDataFrame([(1, 1, 5), (1, 2, 6)], [*KEY, "a"])
+    other = spark.createDataFrame([(1, 2, 7, 8)], [*KEY, "b", "c"])
+    joined = reports.side_by_side([rows.select(*KEY), rows, other])
+    assert joined.columns == [*KEY, "a", "b", "c"]
+    assert sorted(map(tuple, joined.collect())) == [(1, 1, 5, None, None), (1, 2, 6, 7, 8)]
+    assert "struct" in plan(joined)
