@@ -28,12 +28,12 @@ def test_validation_does_not_broadcast_bookings(spark, small_dir):
     assert "SortMergeJoin" in report and "Broadcast" not in report
 
 
-def test_a_streamed_batch_is_released_before_its_extract(spark, small_dir, tmp_path, monkeypatch):
-    kept = lambda: set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+def test_a_streamed_batch_is_kept_on_disk(spark, small_dir, tmp_path, monkeypatch):
+    kept = lambda: {k: rdd.getStorageLevel().useMemory() for k, rdd in dict(spark.sparkContext._jsc.getPersistentRDDs()).items()}
     before, seen = kept(), []
 
     def extract_for(tables, keys):
-        seen.append(kept() - before)
+        seen.extend(in_memory for k, in_memory in kept().items() if k not in before)
         return keys.select(*[F.col(c) if c in KEY else F.lit("").alias(c) for c in reports.EXTRACT_COLUMNS])
 
     monkeypatch.setattr(reports, "daily_extract_for", extract_for)
@@ -42,7 +42,7 @@ def test_a_streamed_batch_is_released_before_its_extract(spark, small_dir, tmp_p
     arrived = tables.bookings.select(*KEY)
     for name in extract.BOOKING_TABLES:
         arrived = arrived.union(tables[name].select(*KEY))
-    assert seen == [set()] and rows.count() == arrived.distinct().count()
+    assert seen == [False] and rows.count() == arrived.distinct().count()
 
 
 def test_lines_are_summed_once_for_all_fees(spark, small_dir, whole_plans):
