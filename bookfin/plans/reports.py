@@ -1,9 +1,10 @@
 """End-to-end reports: the booking header, the daily extract and the ledger report.
 
-All three are one lazy plan each. Bookings are selected first; every fact
-table is then restricted to those bookings with a semi-join (the booking keys
-are broadcast when their checked count is small, as for one business day), so
-facts of other bookings never reach the joins and aggregates. Each measure
+All three are one lazy plan each. Bookings are selected first. Sale lines, cost
+lines and agent commissions meet them in one inner join. The other fact tables are
+restricted to them with a semi-join (in both, the bookings are broadcast when their
+checked count is small, as for one business day), so facts of other bookings never
+reach the aggregates. Each measure
 family is one aggregate keyed by the booking, and the families meet in left
 joins on the key, where both sides are already partitioned by it.
 """
@@ -125,7 +126,12 @@ TEXT_DATES = ["creation_date", "status_date", "booking_service_from", "booking_s
 
 
 class Inputs:
-    """The raw tables restricted to a set of selected bookings."""
+    """The raw tables restricted to a set of selected bookings.
+
+    Lines that meet the selected bookings in an inner join anyway are read from the
+    tables themselves: a semi-join before it would shuffle and sort all of them once more,
+    and once again for the sample that looks for very large bookings.
+    """
 
     def __init__(self, tables: Tables, selected: DataFrame):
         self.t = tables
@@ -231,9 +237,9 @@ def daily_money(selected: DataFrame, tables: Tables, inputs: Inputs, fx: FxTable
     ctx = context_of(selected)
     rates = unique_rates(tables.tax_rates)
     parts = [
-        ms.revenue_measures(inputs.facts("revenue_lines"), ctx, rates),
-        ms.cost_totals(inputs.facts("cost_lines"), ctx, rates, fx),
-        ms.gsa_measures(inputs.facts("gsa_commissions"), ctx, fx),
+        ms.revenue_measures(tables.revenue_lines, ctx, rates),
+        ms.cost_totals(tables.cost_lines, ctx, rates, fx),
+        ms.gsa_measures(tables.gsa_commissions, ctx, fx),
     ]
     if with_transfer_pricing:
         parts.append(
@@ -358,9 +364,9 @@ def ledger_report(tables: Tables, lo, hi) -> DataFrame:
     inputs = Inputs(tables, selected)
     ctx = context_of(selected)
     rates = unique_rates(tables.tax_rates)
-    revenue = ledger_revenue(inputs.facts("revenue_lines"), ctx, rates, fx)
-    cost = ms.cost_totals(inputs.facts("cost_lines"), ctx, rates, fx)
-    gsa = ms.gsa_totals_with_eur(inputs.facts("gsa_commissions"), ctx, fx)
+    revenue = ledger_revenue(tables.revenue_lines, ctx, rates, fx)
+    cost = ms.cost_totals(tables.cost_lines, ctx, rates, fx)
+    gsa = ms.gsa_totals_with_eur(tables.gsa_commissions, ctx, fx)
     tpl = ledger_transfer_pricing(ctx, inputs, rates, fx)
     desc = descriptive(selected, tables, inputs, profile="ledger").select(
         *KEY, "interface_id", "creation_date", "first_booking_ts", "status_date", "destination_code",
@@ -445,9 +451,9 @@ def profile_reconciliation(tables: Tables, floor: str = bk.HEADER_FLOOR) -> Data
     ctx = context_of(selected)
     rates = unique_rates(tables.tax_rates)
     daily = daily_money(selected, tables, inputs, fx, with_transfer_pricing=True)
-    revenue = ledger_revenue(inputs.facts("revenue_lines"), ctx, rates, fx)
-    cost = ms.cost_totals(inputs.facts("cost_lines"), ctx, rates, fx)
-    gsa = ms.gsa_totals_with_eur(inputs.facts("gsa_commissions"), ctx, fx)
+    revenue = ledger_revenue(tables.revenue_lines, ctx, rates, fx)
+    cost = ms.cost_totals(tables.cost_lines, ctx, rates, fx)
+    gsa = ms.gsa_totals_with_eur(tables.gsa_commissions, ctx, fx)
     tpl = ledger_transfer_pricing(ctx, inputs, rates, fx)
     ledger = side_by_side([ctx.select(*KEY), revenue, cost, gsa, tpl])
     cols = money_profile_columns()
