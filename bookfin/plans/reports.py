@@ -142,6 +142,18 @@ class Inputs:
         return lines_of_bookings(self.t[name], self.keys)
 
 
+def with_context(selected: DataFrame, fx: FxTable) -> DataFrame:
+    """One row per selected booking, with its conversion dates and EUR unit rate.
+
+    The dates and rates are added to the distinct bookings themselves, so these are shuffled only once.
+    """
+    table = bk.distinct_bookings(selected.dropna(subset=KEY)).withColumns({
+        "creation_date": day_of(F.col("created_ts")),
+        "rate_date": bk.rate_date(F.col("rate_date_rule"), F.col("service_from"), F.col("created_ts")),
+    })
+    return fx.eur_unit_rate(table, F.col("currency"), F.col("creation_date"))
+
+
 def materialize_selection(spark, selected: DataFrame, fx: FxTable, name: str) -> DataFrame:
     """Write the selected bookings with their context (conversion dates, EUR
     unit rate) once to the shared folder and read them back.
@@ -150,12 +162,8 @@ def materialize_selection(spark, selected: DataFrame, fx: FxTable, name: str) ->
     and rate lookups run once, the plans built on it stay small, and a lost
     executor only recomputes from the written table.
     """
-    ctx_cols = bk.booking_context(selected, fx).select(
-        *KEY, "creation_date", "rate_date", "eur_unit_rate"
-    )
-    table = bk.distinct_bookings(selected).join(ctx_cols, KEY, "inner")
     path = run_folder(spark, name)
-    table.write.mode("overwrite").parquet(path)
+    with_context(selected, fx).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -1,9 +1,23 @@
 """How often the reports shuffle and join bookings and their lines."""
 
+from bookfin import KEY
+from bookfin.operators import bookings as bk
 from bookfin.operators.fx import FxTable
 from bookfin.plans import reports
 from bookfin.sources.files import Tables
 
+from reference_sql import normalized
+
+
+def test_selected_bookings_are_shuffled_once(spark, odd_dir):
+    tables = Tables(spark, odd_dir)
+    fx = FxTable(tables.fx_rates)
+    found = reports.with_context(tables.bookings, fx)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    columns = [*KEY, "creation_date", "rate_date", "eur_unit_rate"]
+    rows = lambda df: normalized(map(tuple, df.select(*columns).collect()))
+    assert rows(found) == rows(bk.booking_context(tables.bookings, fx)) != []
+
 
 def test_lines_are_joined_to_their_bookings_once(spark, small_dir):
     tables = Tables(spark, small_dir)
