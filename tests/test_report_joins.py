@@ -1,26 +1,47 @@
 """How often the reports shuffle and join bookings and their lines."""
 
+import datetime as dt
+from decimal import Decimal
+
+import pytest
+
 from bookfin import KEY
 from bookfin.operators import bookings as bk
 from bookfin.operators.fx import FxTable
 from bookfin.plans import reports
+from bookfin.schemas import TABLES
 from bookfin.sources.files import Tables
 
-from reference_sql import normalized
+DAY = dt.date(2016, 11, 1)
+FIRST = {"operative_incoming": 12, "booking_id": 1}
+
+
+@pytest.fixture(scope="module")
+def tables(spark):
+    booking = FIRST | {"created_ts": dt.datetime(2016, 11, 1, 9), "service_from": dt.datetime(2016, 11, 5), "currency": "USD", "client_id": 7, "interface": "WEB"}
+    rows = {
+        "bookings": [booking, booking, booking | {"booking_id": 2, "currency": "EUR", "rate_date_rule": "E"}, booking | {"booking_id": 3, "currency": "XXX"}],
+        "revenue_lines": [FIRST],
+        "cost_lines": [FIRST],
+        "gsa_commissions": [FIRST],
+        "tax_rates": [{c: "T" for c in ("tax_type", "tax_code", "tax_class", "tax_scheme", "tax_company")} | {"pct": Decimal(10)}],
+        "fx_rates": [{"rate_type": "M", "rate_date": DAY, "currency": c, "rate": Decimal(r)} for c, r in (("EUR", "1"), ("USD", "0.5"))],
+    }
+    frame = lambda name: spark.createDataFrame([tuple(r.get(f.name) for f in TABLES[name]) for r in rows[name]], TABLES[name])
+    return Tables(spark, frames={name: frame(name) for name in rows})
 
 
-def test_selected_bookings_are_shuffled_once(spark, odd_dir):
-    tables = Tables(spark, odd_dir)
+def test_selected_bookings_are_shuffled_once(tables):
     fx = FxTable(tables.fx_rates)
     found = reports.with_context(tables.bookings, fx)
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     columns = [*KEY, "creation_date", "rate_date", "eur_unit_rate"]
-    rows = lambda df: normalized(map(tuple, df.select(*columns).collect()))
-    assert rows(found) == rows(bk.booking_context(tables.bookings, fx)) != []
+    rows = sorted(map(tuple, found.select(*columns).collect()))
+    assert rows == [(12, 1, DAY, DAY, Decimal("0.5")), (12, 2, DAY, dt.date(2016, 11, 5), 1), (12, 3, DAY, DAY, None)]
+    assert rows == sorted(map(tuple, bk.booking_context(tables.bookings, fx).select(*columns).collect()))
 
 
-def test_lines_are_joined_to_their_bookings_once(spark, small_dir):
-    tables = Tables(spark, small_dir)
+def test_lines_are_joined_to_their_bookings_once(spark, tables):
     fx = FxTable(tables.fx_rates)
     selected = reports.materialize_selection(spark, tables.bookings, fx, "selection")
     money = reports.daily_money(selected, tables, reports.Inputs(tables, selected), fx, with_transfer_pricing=False)
