@@ -14,6 +14,7 @@ from bookfin.functions.money import (
     round_currency,
     round_to,
     truncated_ratio,
+    truncated_ratios,
 )
 
 
@@ -84,6 +85,24 @@ def test_truncated_ratio_cuts_toward_zero(spark):
     assert out == [Decimal("1.66666"), Decimal("-1.66666"), None, None]
 
 
+def test_many_ratios_are_cut_like_exact_quotients(spark):
+    amounts = ["0", "0.000001", "1.2", "-1.2", "2", "99.99999", "-285.46", "1234.567891", "999999.999999", "123456789.123456", "-50000000000000.999999"]
+    rates = [("1", "1"), ("1", "1.2"), ("1.2", "1"), ("3", "7"), ("12.2992824551", "0.3131608418"), ("0.0071", "1"), ("0.1", "0.3"), ("0.3", "0.1")]
+    rows = [(Decimal(a), Decimal(f), Decimal(t)) for a in amounts for f, t in rates]
+    df = spark.createDataFrame([*rows, (Decimal(1), Decimal(1), Decimal(0)), (None, Decimal(1), Decimal(1))], "a decimal(38,6), f decimal(18,10), t decimal(18,10)")
+    a, f, t = (F.col(c) for c in "aft")
+    found = df.select("a", "f", "t", truncated_ratios((a, f, t), (-a, f, t)).alias("r")).collect()
+    assert len(found) == len(rows) + 2
+    for r in found:
+        if r.a is None or r.t == 0:
+            assert r.r == [None, None]
+            continue
+        amount, of, to = int(r.a.scaleb(6)), int(r.f.scaleb(10)), int(r.t.scaleb(10))
+        units = abs(amount) * of // (to * 10)
+        exact = Decimal(units if amount >= 0 else -units).scaleb(-5)
+        assert r.r == [exact, -exact], r
+
+
 def test_currency_rounding(spark):
     df = spark.createDataFrame(
         [(Decimal("2.5"), "JPY"), (Decimal("-2.5"), "JPY"), (Decimal("1.0005"), "KWD"), (Decimal("1.005"), "EUR"), (Decimal("1.005"), "eur")],

@@ -1,13 +1,17 @@
-"""How often the reports shuffle and join bookings and their lines."""
+"""How often the reports shuffle, join and convert bookings and their lines."""
 
 import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from bookfin import KEY
+from bookfin.functions.money import truncated_ratio
 from bookfin.operators import bookings as bk
 from bookfin.operators.fx import FxTable
+from bookfin.operators.tax import unique_rates
+from bookfin.plans import measures as ms
 from bookfin.plans import reports
 from bookfin.schemas import TABLES
 from bookfin.sources.files import Tables
@@ -46,3 +50,12 @@ def test_lines_are_joined_to_their_bookings_once(spark, tables):
     selected = reports.materialize_selection(spark, tables.bookings, fx, "selection")
     money = reports.daily_money(selected, tables, reports.Inputs(tables, selected), fx, with_transfer_pricing=False)
     assert "LeftSemi" not in money._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_all_amounts_of_a_line_are_converted_by_one_function(spark, tables):
+    fx = FxTable(tables.fx_rates)
+    ctx = reports.context_of(reports.materialize_selection(spark, tables.bookings, fx, "selection"))
+    rates = unique_rates(tables.tax_rates)
+    one = tables.fx_rates.select(truncated_ratio(F.col("rate"), F.col("rate"), F.col("rate")).alias("ratio"))
+    divisions = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count(" div ")
+    assert divisions(ms.cost_totals(tables.cost_lines, ctx, rates, fx)) == divisions(one) > 0
