@@ -59,3 +59,4 @@ def test_all_amounts_of_a_line_are_converted_by_one_function(spark, tables):
     one = tables.fx_rates.select(truncated_ratio(F.col("rate"), F.col("rate"), F.col("rate")).alias("ratio"))
     divisions = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count(" div ")
     assert divisions(ms.cost_totals(tables.cost_lines, ctx, rates, fx)) == divisions(one) > 0
+    assert divisions(reports.ledger_revenue(tables.revenue_lines, ctx, rates, fx)) == divisions(one)
