@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookfin import KEY
-from bookfin.functions.money import TAX6, TOTAL, currency_decimals, priced, round_half_up, round_to, truncated_ratio
+from bookfin.functions.money import CURRENCY_PLACES, TAX6, TOTAL, currency_decimals, priced, round_half_up, round_to, truncated_ratio
 from bookfin.operators.extras import without_nonprofit_extras, without_nonprofit_extras_strict
 from bookfin.operators.keyed import join_on_key
 from bookfin.operators.tax import margin_line_tax_rates, with_margin_taxes
@@ -116,7 +116,7 @@ def finish_transfer_pricing(ctx: DataFrame, totals: DataFrame, names: list[str],
     places = F.when(F.col("_known"), currency_decimals(F.col("currency")))
     out = [F.col(k) for k in KEY]
     for n in names:
-        out.append(round_to(F.col(n), places).alias(n))
+        out.append(round_to(F.col(n), places, CURRENCY_PLACES).alias(n))
         eur = round_half_up(truncated_ratio(F.col(n), F.col("_r_from"), F.col("_r_eur")), 2)
         out.append(F.coalesce(eur, F.lit(0).cast(TOTAL)).cast(TOTAL).alias(f"{n}_eur"))
     return rows.select(*out)

@@ -1,6 +1,7 @@
 """How often the reports shuffle, join and convert bookings and their lines."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -60,3 +61,29 @@ def test_all_amounts_of_a_line_are_converted_by_one_function(spark, tables):
     divisions = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count(" div ")
     assert divisions(ms.cost_totals(tables.cost_lines, ctx, rates, fx)) == divisions(one) > 0
     assert divisions(reports.ledger_revenue(tables.revenue_lines, ctx, rates, fx)) == divisions(one)
+
+
+def test_java_compiles_the_code_of_booking_totals(spark, tables):
+    fx = FxTable(tables.fx_rates)
+    ctx = reports.context_of(reports.materialize_selection(spark, tables.bookings, fx, "selection"))
+    totals = ctx.select(*KEY, *[F.lit("1.255").cast("decimal(38,6)").alias(m) for m in ms.REVENUE_MEASURES])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = ms.finish_booking_currency_totals(ctx, totals, ms.REVENUE_MEASURES)
+        code = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    # Java leaves methods of over 8,000 bytes to its interpreter.
+    assert 0 < max(sizes) <= 8000, sizes
+
+
+def test_rates_of_a_booking_are_looked_up_before_its_lines_are_joined(spark, tables):
+    fx = FxTable(tables.fx_rates)
+    ctx = reports.context_of(reports.materialize_selection(spark, tables.bookings, fx, "selection"))
+    lines = ms.converted_cost_lines(tables.cost_lines, ctx, unique_rates(tables.tax_rates), fx)
+    joins = [line for line in lines._jdf.queryExecution().analyzed().toString().split("\n") if "Join " in line]
+    with_bookings = next(k for k, line in enumerate(joins) if "Join Inner" in line)
+    # A join stands above those that it builds on.
+    assert not any("_r_book_rd" in line or "_r_eur_cd" in line for line in joins[:with_bookings])
+    assert lines.select("_r_book_rd", "_r_eur_cd").collect() == [(Decimal("0.5"), Decimal(1))]
