@@ -13,7 +13,7 @@ from bookfin.operators import bookings as bk
 from bookfin.operators.fx import FxTable
 from bookfin.operators.tax import unique_rates
 from bookfin.plans import measures as ms
-from bookfin.plans import reports
+from bookfin.plans import reports, runs
 from bookfin.schemas import TABLES
 from bookfin.sources.files import Tables
 
@@ -87,3 +87,9 @@ def test_rates_of_a_booking_are_looked_up_before_its_lines_are_joined(spark, tab
     # A join stands above those that it builds on.
     assert not any("_r_book_rd" in line or "_r_eur_cd" in line for line in joins[:with_bookings])
     assert lines.select("_r_book_rd", "_r_eur_cd").collect() == [(Decimal("0.5"), Decimal(1))]
+
+
+def test_facts_stored_by_booking_have_several_buckets_for_each_core(spark, tables):
+    runs.store_by_booking(tables, "buckets_by_core", names=["gsa_commissions"])
+    found = dict(spark.sql("DESCRIBE EXTENDED buckets_by_core_gsa_commissions").select("col_name", "data_type").collect())
+    assert int(found["Num Buckets"]) == 4 * spark.sparkContext.defaultParallelism
